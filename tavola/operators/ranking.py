@@ -129,3 +129,51 @@ def _running_before(df: DataFrame, pos: str, weight: str, name: str) -> DataFram
         .withColumn(name, F.col("_boff") + F.col("_in"))
         .drop("_block", "_in", "_boff")
     )
+
+
+def exact_percentiles(
+    df: DataFrame, group: str, value: str, key: str, fractions: dict[str, float]
+) -> DataFrame:
+    """Linear-interpolation percentiles of ``value`` per ``group``, exact in decimals.
+
+    For fraction ``p`` of a group of ``n`` values the result lies at position
+    ``h = p * (n - 1)`` of the sorted values, interpolated between the values
+    at ``floor(h)`` and ``ceil(h)``. Positions come from ``with_global_position``
+    over (group, value, key), so no group's values are ever gathered in one
+    task; only the few rows at the needed positions are kept.
+    Returns one row per group with one column per entry of ``fractions``.
+    """
+    rows = df.filter(F.col(value).isNotNull()).select(group, value, key)
+    positioned = with_global_position(
+        rows, [F.col(group).asc_nulls_first(), F.col(value).asc(), F.col(key).asc()], name="_gpos"
+    )
+    bounds = positioned.groupBy(group).agg(F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    wanted = []
+    for name, p in fractions.items():
+        h = F.lit(p).cast("decimal(10,6)") * (F.col("_n") - 1)
+        wanted.append(
+            F.struct(
+                F.lit(name).alias("name"),
+                F.floor(h).alias("lo"),
+                F.ceil(h).alias("hi"),
+                (h - F.floor(h)).cast("decimal(10,6)").alias("frac"),
+            )
+        )
+    needs = bounds.select(group, "_start", F.explode(F.array(*wanted)).alias("w")).select(
+        group, "_start", "w.*"
+    )
+    lo = needs.select(group, "name", "frac", (F.col("_start") + F.col("lo")).alias("_gpos"), F.lit("lo").alias("side"))
+    hi = needs.select(group, "name", "frac", (F.col("_start") + F.col("hi")).alias("_gpos"), F.lit("hi").alias("side"))
+    points = lo.unionByName(hi)
+    # groups x fractions x 2 rows; Spark broadcasts it when the group count is small.
+    picked = positioned.select("_gpos", value).join(points, "_gpos")
+    per = picked.groupBy(group, "name", "frac").agg(
+        F.max(F.when(F.col("side") == "lo", F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col(value))).alias("_hi"),
+    )
+    interp = per.select(
+        group,
+        "name",
+        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac")).alias("_v"),
+    )
+    return interp.groupBy(group).pivot("name", list(fractions)).agg(F.first("_v"))

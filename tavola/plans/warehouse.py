@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tavola.plans import dimensions as dims
 from tavola.plans import enriched as enr
 from tavola.plans import facts
+from tavola.plans import reports as rpt
 from tavola.sources.raw import TableFolder
 
 
@@ -196,3 +197,103 @@ class Warehouse:
     @cached_property
     def fct_menu_item_reach(self) -> DataFrame:
         return facts.menu_item_reach(self.sales_lines)
+
+    # ----------------------------------------------------------------- report inputs
+    @cached_property
+    def latest_inventory(self) -> DataFrame:
+        return rpt.latest_counts(self.inventory_snapshot)
+
+    @cached_property
+    def inventory_alerts(self) -> DataFrame:
+        return rpt.inventory_alerts(self.latest_inventory)
+
+    # ----------------------------------------------------------------- reports
+    def report(self, name: str) -> DataFrame:
+        """The named report as a DataFrame."""
+        a, d, p = self.fct_customer_activity, self.fct_daily_summary, self.menu_item_performance
+        builders = {
+            "rpt_daily_sales_summary": lambda: rpt.daily_sales_summary(d, self.dim_location),
+            "rpt_weekly_sales_summary": lambda: rpt.weekly_sales_summary(d),
+            "rpt_company_daily_totals": lambda: rpt.company_daily_totals(d),
+            "rpt_revenue_trend": lambda: rpt.revenue_trend(d),
+            "rpt_customer_overview": lambda: rpt.customer_overview(
+                a, self.dim_customer, self.dim_location, self.dim_menu_item
+            ),
+            "rpt_rfm_segment_summary": lambda: rpt.rfm_segment_summary(a, self.as_of),
+            "rpt_loyalty_tier_analysis": lambda: rpt.loyalty_tier_analysis(a, self.dim_customer),
+            "rpt_top_customers": lambda: rpt.top_customers(a, self.dim_customer),
+            "rpt_customers_at_risk": lambda: rpt.customers_at_risk(a, self.dim_customer, self.int_customers),
+            "rpt_customer_cohort_analysis": lambda: rpt.customer_cohort_analysis(a, self.int_customers, self.as_of),
+            "rpt_cohort_activity": lambda: rpt.cohort_activity(a, self.int_customers),
+            "rpt_cohort_retention": lambda: rpt.cohort_retention(self.dim_customer, self.int_customers, a),
+            "rpt_churn_risk": lambda: rpt.churn_risk(a),
+            "rpt_customer_percentiles": lambda: rpt.customer_percentiles(a),
+            "rpt_top_selling_items": lambda: rpt.top_selling_items(p),
+            "rpt_top_items_by_category": lambda: rpt.top_items_by_category(p),
+            "rpt_category_performance": lambda: rpt.category_performance(p, self.sales_lines),
+            "rpt_menu_item_profitability": lambda: rpt.menu_item_profitability(p),
+            "rpt_menu_quadrant_revenue": lambda: rpt.menu_quadrant_revenue(p),
+            "rpt_menu_quadrant_median": lambda: rpt.menu_quadrant_median(p),
+            "rpt_category_item_share": lambda: rpt.category_item_share(p),
+            "rpt_daily_item_sales": lambda: rpt.daily_item_sales(self.sales_lines),
+            "rpt_location_performance": lambda: rpt.location_performance(d, self.dim_location),
+            "rpt_location_ranking": lambda: rpt.location_ranking(d),
+            "rpt_location_rank_share": lambda: rpt.location_rank_share(d, self.dim_location),
+            "rpt_location_daily_comparison": lambda: rpt.location_daily_comparison(d),
+            "rpt_location_daily_share": lambda: rpt.location_daily_share(d),
+            "rpt_location_revenue_pivot": lambda: rpt.location_revenue_pivot(d),
+            "rpt_location_peak_hours": lambda: rpt.location_peak_hours(self.sales),
+            "rpt_location_employee_performance": lambda: rpt.location_employee_performance(
+                self.sales, self.dim_employee
+            ),
+            "rpt_drive_thru_analysis": lambda: rpt.drive_thru_analysis(self.sales, self.dim_location),
+            "rpt_location_daypart_mix": lambda: rpt.location_daypart_mix(self.sales),
+            "rpt_inventory_status": lambda: rpt.inventory_status(
+                self.latest_inventory, self.dim_location, self.dim_ingredient
+            ),
+            "rpt_inventory_alerts": lambda: self.inventory_alerts,
+            "rpt_inventory_alert_severity": lambda: rpt.inventory_alert_severity(self.inventory_alerts),
+            "rpt_inventory_value_by_location": lambda: rpt.inventory_value_by_location(
+                self.latest_inventory, self.dim_location
+            ),
+            "rpt_inventory_value_by_category": lambda: rpt.inventory_value_by_category(
+                self.latest_inventory, self.dim_ingredient
+            ),
+            "rpt_supplier_inventory_value": lambda: rpt.supplier_inventory_value(
+                self.latest_inventory, self.dim_ingredient
+            ),
+            "rpt_ingredient_cost_breakdown": lambda: rpt.ingredient_cost_breakdown(
+                self.int_menu_item_ingredients, self.int_menu_items
+            ),
+            "rpt_estimated_ingredient_usage": lambda: rpt.estimated_ingredient_usage(
+                self.sales_lines, self.int_menu_item_ingredients, self.int_ingredients
+            ),
+            "rpt_ingredient_usage_by_item": lambda: rpt.ingredient_usage_by_item(
+                self.sales_lines, self.int_menu_item_ingredients, self.dim_menu_item
+            ),
+            "rpt_ingredient_daily_usage": lambda: rpt.ingredient_daily_usage(
+                self.sales_lines, self.int_menu_item_ingredients
+            ),
+            "rpt_supplier_spend": lambda: rpt.supplier_spend(
+                self.int_suppliers, self.int_ingredients, self.int_menu_item_ingredients, self.sales_lines
+            ),
+        }
+        return builders[name]()
+
+    REPORTS = (
+        "rpt_daily_sales_summary", "rpt_weekly_sales_summary", "rpt_company_daily_totals",
+        "rpt_revenue_trend", "rpt_customer_overview", "rpt_rfm_segment_summary",
+        "rpt_loyalty_tier_analysis", "rpt_top_customers", "rpt_customers_at_risk",
+        "rpt_customer_cohort_analysis", "rpt_cohort_activity", "rpt_cohort_retention",
+        "rpt_churn_risk", "rpt_customer_percentiles", "rpt_top_selling_items",
+        "rpt_top_items_by_category", "rpt_category_performance", "rpt_menu_item_profitability",
+        "rpt_menu_quadrant_revenue", "rpt_menu_quadrant_median", "rpt_category_item_share",
+        "rpt_daily_item_sales", "rpt_location_performance", "rpt_location_ranking",
+        "rpt_location_rank_share", "rpt_location_daily_comparison", "rpt_location_daily_share",
+        "rpt_location_revenue_pivot", "rpt_location_peak_hours", "rpt_location_employee_performance",
+        "rpt_drive_thru_analysis", "rpt_location_daypart_mix", "rpt_inventory_status",
+        "rpt_inventory_alerts", "rpt_inventory_alert_severity", "rpt_inventory_value_by_location",
+        "rpt_inventory_value_by_category", "rpt_supplier_inventory_value",
+        "rpt_ingredient_cost_breakdown", "rpt_estimated_ingredient_usage",
+        "rpt_ingredient_usage_by_item", "rpt_ingredient_daily_usage", "rpt_supplier_spend",
+    )
