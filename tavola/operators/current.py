@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 LOAD_ORDER = ("_loaded_at", "_source_file")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
@@ -26,9 +30,7 @@ def latest_per_key(
     keys = list(keys)
     order = list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_v")
-    filtered = df
-    for k in keys:
-        filtered = filtered.filter(F.col(k).isNotNull())
-    picked = filtered.groupBy(*keys).agg(F.max(packed).alias("_v"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns])
+    packed = "max(struct(" + ", ".join(_q(c) for c in order + rest) + ")) AS _v"
+    present = " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)
+    picked = df.filter(present).groupBy(*keys).agg(F.expr(packed))
+    return picked.selectExpr(*[_q(c) if c in keys else f"_v.{_q(c)} AS {_q(c)}" for c in df.columns])

@@ -31,6 +31,10 @@ def checkpoint_folder(df: DataFrame) -> str | None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Return ``df`` computed once: checkpointed when a folder is configured, else persisted."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_folder(df):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Persisting first lets the checkpoint write reuse the computed rows.
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
+    return kept

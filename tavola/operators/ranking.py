@@ -84,29 +84,63 @@ def add_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str) ->
     )
 
 
-def add_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``1 +`` the number of rows with a greater ``value`` (ties share; NULLs rank last).
+def add_ntiles(df: DataFrame, key: str, measures: dict, tiles: int) -> DataFrame:
+    """Add one exact ``ntile(tiles)`` column per measure, each over all rows ordered by (measure, key).
+
+    ``measures`` maps an output name to a numeric or date column, ordered
+    ascending with NULLs first. The measures are stacked into one narrow
+    (measure, value, key) table so a single range-partitioned pass numbers
+    all of them; a table with one row per measure gives each measure's start
+    and size. ``df`` should be materialised, as it is read once per measure.
+    """
+    parts = []
+    for i, (name, expr) in enumerate(measures.items()):
+        value = expr if isinstance(expr, Column) else F.col(expr)
+        if dict(df.select(value.alias("_x")).dtypes)["_x"] == "date":
+            value = F.unix_date(value)
+        parts.append(df.select(F.col(key), F.lit(i).alias("_m"), value.cast("decimal(38,6)").alias("_v")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    positioned = with_global_position(
+        stacked, [F.col("_m").asc(), F.col("_v").asc_nulls_first(), F.col(key).asc()], name="_p"
+    )
+    bounds = positioned.groupBy("_m").agg(F.min("_p").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    # One row per measure.
+    tiled = positioned.join(F.broadcast(bounds), "_m").select(
+        key, "_m", ntile_column(F.col("_p") - F.col("_start"), F.col("_n"), tiles).alias("_t")
+    )
+    scores = tiled.groupBy(key).agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_t"))).alias(name) for i, name in enumerate(measures)]
+    )
+    return df.join(scores, key)
+
+
+def rank_desc_lookup(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Per distinct ``value``: ``1 +`` the number of rows with a greater value (NULLs rank last).
 
     Counts per distinct value are aggregated first (map-side combined, so a
-    hot value is cheap), then a running total over the distinct values gives
-    each value's rank.
+    hot value is cheap), then a running total over the distinct values,
+    computed without a global window, gives each value's rank.
     """
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    positioned = with_global_position(
-        per_value, [F.col(value).desc_nulls_last()], name="_vpos"
-    )
+    positioned = with_global_position(per_value, [F.col(value).desc_nulls_last()], name="_vpos")
     ranked = _running_before(positioned, "_vpos", "_cnt", "_greater")
-    lookup = ranked.select(F.col(value).alias("_rv"), (F.col("_greater") + 1).cast("int").alias(name))
-    return df.join(lookup, df[value].eqNullSafe(lookup["_rv"]), "left").drop("_rv")
+    return ranked.select(F.col(value), (F.col("_greater") + 1).cast("int").alias(name))
 
 
-def add_count_below(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the number of rows whose ``value`` is strictly smaller (NULL values are not counted)."""
+def count_below_lookup(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Per distinct non-NULL ``value``: the number of rows with a strictly smaller value."""
     per_value = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     positioned = with_global_position(per_value, [F.col(value).asc()], name="_vpos")
     ranked = _running_before(positioned, "_vpos", "_cnt", "_smaller")
-    lookup = ranked.select(F.col(value).alias("_rv"), F.col("_smaller").alias(name))
-    return df.join(lookup, df[value] == lookup["_rv"], "left").drop("_rv")
+    return ranked.select(F.col(value), F.col("_smaller").alias(name))
+
+
+def add_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``1 +`` the number of rows with a greater ``value`` (ties share; NULLs rank last)."""
+    lookup = rank_desc_lookup(df, value, name).withColumnRenamed(value, "_rv")
+    return df.join(lookup, df[value].eqNullSafe(lookup["_rv"]), "left").drop("_rv")
 
 
 def _running_before(df: DataFrame, pos: str, weight: str, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.calc import date_key, md5_key, null_spread_key, pct, ratio, time_key
 from tavola.operators.materialize import materialize
-from tavola.operators.ranking import add_ntile
+from tavola.operators.ranking import add_ntiles
 from tavola.plans.dimensions import UNKNOWN
 
 COMPLETED = "Completed"
@@ -271,20 +271,15 @@ def rfm_segment(r, f, m) -> F.Column:
 def add_rfm_scores(df: DataFrame, recency: str, frequency: str, monetary: str) -> DataFrame:
     """Exact quintile scores (5 best) for three measures over all rows, ties by customer_id.
 
-    The per-customer table is materialised once and each score is computed
-    from it independently, then joined back by customer_id.
+    The per-customer table is materialised once; the three scores come from
+    one distributed ranking pass over it (``operators.ranking.add_ntiles``).
     """
     base = materialize(df)
-    key = F.col("customer_id").asc()
-
-    def score(measure: str, name: str) -> DataFrame:
-        narrow = base.select("customer_id", measure)
-        return add_ntile(narrow, [F.col(measure).asc(), key], 5, name).select("customer_id", name)
-
-    return (
-        base.join(score(recency, "recency_score"), "customer_id")
-        .join(score(frequency, "frequency_score"), "customer_id")
-        .join(score(monetary, "monetary_score"), "customer_id")
+    return add_ntiles(
+        base,
+        "customer_id",
+        {"recency_score": recency, "frequency_score": frequency, "monetary_score": monetary},
+        5,
     )
 
 

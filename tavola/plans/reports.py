@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tavola.functions.calc import mean, pct, ratio
 from tavola.operators.current import latest_per_key
-from tavola.operators.ranking import add_count_below, add_rank_desc, exact_percentiles
+from tavola.operators.materialize import materialize
+from tavola.operators.ranking import count_below_lookup, exact_percentiles, rank_desc_lookup
 from tavola.plans.dimensions import UNKNOWN
 
 
@@ -346,12 +347,21 @@ def churn_risk(activity: DataFrame) -> DataFrame:
 
 
 def customer_percentiles(activity: DataFrame) -> DataFrame:
-    """Every purchasing customer's tie-sharing rank by spend and orders, and spend percentile."""
-    base = activity.select("customer_id", "total_spend", "total_orders")
-    ranked = add_rank_desc(base, "total_spend", "spend_rank")
-    ranked = add_rank_desc(ranked, "total_orders", "orders_rank")
-    ranked = add_count_below(ranked, "total_spend", "_below")
+    """Every purchasing customer's tie-sharing rank by spend and orders, and spend percentile.
+
+    The per-customer rows are materialised once; each rank is a lookup per
+    distinct value computed from them independently and joined back.
+    """
+    base = materialize(activity.select("customer_id", "total_spend", "total_orders"))
+    spend_rank = rank_desc_lookup(base, "total_spend", "spend_rank")
+    orders_rank = rank_desc_lookup(base, "total_orders", "orders_rank")
+    below = count_below_lookup(base, "total_spend", "_below")
     n = base.agg(F.count(F.lit(1)).alias("_n"))
+    ranked = (
+        base.join(spend_rank, "total_spend", "left")
+        .join(orders_rank, "total_orders", "left")
+        .join(below, "total_spend", "left")
+    )
     return ranked.crossJoin(F.broadcast(n)).select(
         "customer_id",
         "total_spend",
