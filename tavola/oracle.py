@@ -1,0 +1,6 @@
+"""DuckDB statements of what some queries return, used to cross-check the Spark jobs.
+
+Each statement reads the raw tables as views named like the tables.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

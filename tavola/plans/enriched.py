@@ -48,9 +48,9 @@ def _current(typed: DataFrame, keys) -> DataFrame:
 
 # --------------------------------------------------------------------------- customers
 
-def stage_customers(raw: DataFrame) -> DataFrame:
-    """Typed current customers: one row per trimmed non-NULL customer_id."""
-    typed = raw.select(
+def parse_customers(raw: DataFrame) -> DataFrame:
+    """Typed customer rows, one per raw row (no deduplication)."""
+    return raw.select(
         clean_text("customer_id").alias("customer_id"),
         initcap_words("first_name").alias("first_name"),
         initcap_words("last_name").alias("last_name"),
@@ -68,7 +68,11 @@ def stage_customers(raw: DataFrame) -> DataFrame:
         to_bool("marketing_opt_in").alias("marketing_opt_in"),
         *LINEAGE,
     )
-    return _current(typed, ["customer_id"])
+
+
+def stage_customers(raw: DataFrame) -> DataFrame:
+    """Typed current customers: one row per trimmed non-NULL customer_id."""
+    return _current(parse_customers(raw), ["customer_id"])
 
 
 INT_CUSTOMERS_COLUMNS = [

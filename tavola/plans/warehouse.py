@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.operators.materialize import materialize
 from tavola.plans import dimensions as dims
 from tavola.plans import enriched as enr
 from tavola.plans import facts
@@ -22,10 +23,17 @@ from tavola.sources.raw import TableFolder
 class Warehouse:
     """The restaurant warehouse computed from one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = enr.DEFAULT_AS_OF):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, as_of: dt.date = enr.DEFAULT_AS_OF, stored: bool = False
+    ):
         self.spark = spark
         self.tables = TableFolder(spark, tables_dir)
         self.as_of = as_of
+        self.stored = stored
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Store a widely shared table once (checkpoint or persist) when the warehouse keeps its tables."""
+        return materialize(df) if self.stored else df
 
     def raw(self, name: str) -> DataFrame:
         return self.tables.read(name)
@@ -98,11 +106,11 @@ class Warehouse:
 
     @cached_property
     def int_order_items(self) -> DataFrame:
-        return enr.enrich_order_items(self.stg_order_items)
+        return self._keep(enr.enrich_order_items(self.stg_order_items))
 
     @cached_property
     def int_orders(self) -> DataFrame:
-        return enr.enrich_orders(self.stg_orders, self.int_order_items)
+        return self._keep(enr.enrich_orders(self.stg_orders, self.int_order_items))
 
     @cached_property
     def int_suppliers(self) -> DataFrame:
@@ -152,11 +160,11 @@ class Warehouse:
     # ----------------------------------------------------------------- facts
     @cached_property
     def sales(self) -> DataFrame:
-        return facts.sales(self.int_orders, self.dim_customer, self.dim_location, self.dim_employee)
+        return self._keep(facts.sales(self.int_orders, self.dim_customer, self.dim_location, self.dim_employee))
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return facts.sales_lines(self.int_order_items, self.sales, self.dim_menu_item)
+        return self._keep(facts.sales_lines(self.int_order_items, self.sales, self.dim_menu_item))
 
     @cached_property
     def fct_sales(self) -> DataFrame:
@@ -168,7 +176,7 @@ class Warehouse:
 
     @cached_property
     def fct_daily_summary(self) -> DataFrame:
-        return facts.daily_summary(self.int_orders, self.int_order_items)
+        return self._keep(facts.daily_summary(self.int_orders, self.int_order_items))
 
     @cached_property
     def inventory_snapshot(self) -> DataFrame:
@@ -180,7 +188,7 @@ class Warehouse:
 
     @cached_property
     def fct_customer_activity(self) -> DataFrame:
-        return facts.customer_activity(self.sales, self.sales_lines, self.as_of)
+        return self._keep(facts.customer_activity(self.sales, self.sales_lines, self.as_of))
 
     @cached_property
     def fct_customer_engagement(self) -> DataFrame:
@@ -188,7 +196,7 @@ class Warehouse:
 
     @cached_property
     def menu_item_performance(self) -> DataFrame:
-        return facts.menu_item_performance(self.dim_menu_item, self.sales_lines)
+        return self._keep(facts.menu_item_performance(self.dim_menu_item, self.sales_lines))
 
     @cached_property
     def fct_menu_item_performance(self) -> DataFrame:
@@ -210,38 +218,37 @@ class Warehouse:
     # ----------------------------------------------------------------- reports
     def report(self, name: str) -> DataFrame:
         """The named report as a DataFrame."""
-        a, d, p = self.fct_customer_activity, self.fct_daily_summary, self.menu_item_performance
         builders = {
-            "rpt_daily_sales_summary": lambda: rpt.daily_sales_summary(d, self.dim_location),
-            "rpt_weekly_sales_summary": lambda: rpt.weekly_sales_summary(d),
-            "rpt_company_daily_totals": lambda: rpt.company_daily_totals(d),
-            "rpt_revenue_trend": lambda: rpt.revenue_trend(d),
+            "rpt_daily_sales_summary": lambda: rpt.daily_sales_summary(self.fct_daily_summary, self.dim_location),
+            "rpt_weekly_sales_summary": lambda: rpt.weekly_sales_summary(self.fct_daily_summary),
+            "rpt_company_daily_totals": lambda: rpt.company_daily_totals(self.fct_daily_summary),
+            "rpt_revenue_trend": lambda: rpt.revenue_trend(self.fct_daily_summary),
             "rpt_customer_overview": lambda: rpt.customer_overview(
-                a, self.dim_customer, self.dim_location, self.dim_menu_item
+                self.fct_customer_activity, self.dim_customer, self.dim_location, self.dim_menu_item
             ),
-            "rpt_rfm_segment_summary": lambda: rpt.rfm_segment_summary(a, self.as_of),
-            "rpt_loyalty_tier_analysis": lambda: rpt.loyalty_tier_analysis(a, self.dim_customer),
-            "rpt_top_customers": lambda: rpt.top_customers(a, self.dim_customer),
-            "rpt_customers_at_risk": lambda: rpt.customers_at_risk(a, self.dim_customer, self.int_customers),
-            "rpt_customer_cohort_analysis": lambda: rpt.customer_cohort_analysis(a, self.int_customers, self.as_of),
-            "rpt_cohort_activity": lambda: rpt.cohort_activity(a, self.int_customers),
-            "rpt_cohort_retention": lambda: rpt.cohort_retention(self.dim_customer, self.int_customers, a),
-            "rpt_churn_risk": lambda: rpt.churn_risk(a),
-            "rpt_customer_percentiles": lambda: rpt.customer_percentiles(a),
-            "rpt_top_selling_items": lambda: rpt.top_selling_items(p),
-            "rpt_top_items_by_category": lambda: rpt.top_items_by_category(p),
-            "rpt_category_performance": lambda: rpt.category_performance(p, self.sales_lines),
-            "rpt_menu_item_profitability": lambda: rpt.menu_item_profitability(p),
-            "rpt_menu_quadrant_revenue": lambda: rpt.menu_quadrant_revenue(p),
-            "rpt_menu_quadrant_median": lambda: rpt.menu_quadrant_median(p),
-            "rpt_category_item_share": lambda: rpt.category_item_share(p),
+            "rpt_rfm_segment_summary": lambda: rpt.rfm_segment_summary(self.fct_customer_activity, self.as_of),
+            "rpt_loyalty_tier_analysis": lambda: rpt.loyalty_tier_analysis(self.fct_customer_activity, self.dim_customer),
+            "rpt_top_customers": lambda: rpt.top_customers(self.fct_customer_activity, self.dim_customer),
+            "rpt_customers_at_risk": lambda: rpt.customers_at_risk(self.fct_customer_activity, self.dim_customer, self.int_customers),
+            "rpt_customer_cohort_analysis": lambda: rpt.customer_cohort_analysis(self.fct_customer_activity, self.int_customers, self.as_of),
+            "rpt_cohort_activity": lambda: rpt.cohort_activity(self.fct_customer_activity, self.int_customers),
+            "rpt_cohort_retention": lambda: rpt.cohort_retention(self.dim_customer, self.int_customers, self.fct_customer_activity),
+            "rpt_churn_risk": lambda: rpt.churn_risk(self.fct_customer_activity),
+            "rpt_customer_percentiles": lambda: rpt.customer_percentiles(self.fct_customer_activity),
+            "rpt_top_selling_items": lambda: rpt.top_selling_items(self.menu_item_performance),
+            "rpt_top_items_by_category": lambda: rpt.top_items_by_category(self.menu_item_performance),
+            "rpt_category_performance": lambda: rpt.category_performance(self.menu_item_performance, self.sales_lines),
+            "rpt_menu_item_profitability": lambda: rpt.menu_item_profitability(self.menu_item_performance),
+            "rpt_menu_quadrant_revenue": lambda: rpt.menu_quadrant_revenue(self.menu_item_performance),
+            "rpt_menu_quadrant_median": lambda: rpt.menu_quadrant_median(self.menu_item_performance),
+            "rpt_category_item_share": lambda: rpt.category_item_share(self.menu_item_performance),
             "rpt_daily_item_sales": lambda: rpt.daily_item_sales(self.sales_lines),
-            "rpt_location_performance": lambda: rpt.location_performance(d, self.dim_location),
-            "rpt_location_ranking": lambda: rpt.location_ranking(d),
-            "rpt_location_rank_share": lambda: rpt.location_rank_share(d, self.dim_location),
-            "rpt_location_daily_comparison": lambda: rpt.location_daily_comparison(d),
-            "rpt_location_daily_share": lambda: rpt.location_daily_share(d),
-            "rpt_location_revenue_pivot": lambda: rpt.location_revenue_pivot(d),
+            "rpt_location_performance": lambda: rpt.location_performance(self.fct_daily_summary, self.dim_location),
+            "rpt_location_ranking": lambda: rpt.location_ranking(self.fct_daily_summary),
+            "rpt_location_rank_share": lambda: rpt.location_rank_share(self.fct_daily_summary, self.dim_location),
+            "rpt_location_daily_comparison": lambda: rpt.location_daily_comparison(self.fct_daily_summary),
+            "rpt_location_daily_share": lambda: rpt.location_daily_share(self.fct_daily_summary),
+            "rpt_location_revenue_pivot": lambda: rpt.location_revenue_pivot(self.fct_daily_summary),
             "rpt_location_peak_hours": lambda: rpt.location_peak_hours(self.sales),
             "rpt_location_employee_performance": lambda: rpt.location_employee_performance(
                 self.sales, self.dim_employee

@@ -21,6 +21,7 @@ import datetime as dt
 import os
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ CORRUPT = "_malformed_line"
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files under ``folder`` (recursively), as the reader sees them."""
     try:
-        return sorted(spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles())
+        files = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+        # The listing gives URIs; readers take paths, so escapes such as %2F are undone.
+        return sorted(unquote(f) for f in files)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
             return []
@@ -66,15 +69,19 @@ class IngestResult:
     rows: DataFrame
     quarantine: DataFrame
     files: list[str]
+    parsed: DataFrame | None = None
 
     def summary(self) -> DataFrame:
+        """Lines loaded, NULL business fields among them and lines quarantined, from one pass."""
         business = [c for c in self.rows.columns if c not in ("_loaded_at", "_source_file")]
-        nulls = sum((F.col(c).isNull().cast("long") for c in business), F.lit(0))
-        loaded = self.rows.agg(
-            F.count(F.lit(1)).alias("rows_loaded"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_fields")
-        )
-        bad = self.quarantine.agg(F.count(F.lit(1)).alias("quarantined"))
-        return loaded.crossJoin(bad).select(
+        source = self.parsed if self.parsed is not None else self.rows.withColumn(CORRUPT, F.lit(None).cast("string"))
+        good = F.col(CORRUPT).isNull()
+        nulls = sum((null_token_to_null(c).isNull().cast("long") for c in business), F.lit(0))
+        return source.agg(
+            F.count(F.when(good, 1)).alias("rows_loaded"),
+            F.coalesce(F.sum(F.when(good, nulls)), F.lit(0)).alias("null_fields"),
+            F.count(F.when(~good, 1)).alias("quarantined"),
+        ).select(
             F.lit(self.table).alias("table_name"),
             F.col("rows_loaded").cast("bigint"),
             F.col("null_fields").cast("bigint"),
@@ -119,7 +126,7 @@ def ingest_exports(
         F.lit(table).alias("table_name"), src.alias("source_file"), F.col(CORRUPT).alias("line"),
         stamp.alias("quarantined_at"),
     )
-    return IngestResult(table, good, bad, files)
+    return IngestResult(table, good, bad, files, raw)
 
 
 def land(result: IngestResult, target_root: str) -> None:

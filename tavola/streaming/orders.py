@@ -152,17 +152,20 @@ def daily_from_current(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return agg.select(*DAILY_COLUMNS)
 
 
-def _fields(ddl: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+_ORDER_FIELDS = [
+    "order_id", "location_id", "order_date", "order_status", "subtotal", "discount_amount", "total_amount",
+    "_loaded_at", "_source_file",
+]
+_LINE_FIELDS = ["order_item_id", "order_id", "quantity", "_loaded_at", "_source_file"]
 
 
 def _current_orders(spark: SparkSession, state: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(state, "order_versions")).select(*_fields(_ORDER_JSON))
+    versions = spark.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
     return latest_per_key(versions, ["order_id"])
 
 
 def _current_lines(spark: SparkSession, state: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(state, "line_versions")).select(*_fields(_LINE_JSON))
+    versions = spark.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS)
     return latest_per_key(versions, ["order_item_id"]).filter(F.col("order_id").isNotNull())
 
 
