@@ -110,7 +110,7 @@ def ingest_exports(
                          + [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_source_file", T.StringType())])
     )
     empty_bad = spark.createDataFrame(
-        [], "table_name string, source_file string, line string, quarantined_at timestamp_ntz"
+        [], "table_name string, source_file string, line string, parsed_fields string, quarantined_at timestamp_ntz"
     )
     if not files:
         return IngestResult(table, empty_rows, empty_bad, files)
@@ -124,7 +124,7 @@ def ingest_exports(
     )
     bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
         F.lit(table).alias("table_name"), src.alias("source_file"), F.col(CORRUPT).alias("line"),
-        stamp.alias("quarantined_at"),
+        F.to_json(F.struct(*columns)).alias("parsed_fields"), stamp.alias("quarantined_at"),
     )
     return IngestResult(table, good, bad, files, raw)
 
