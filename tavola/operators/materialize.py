@@ -4,14 +4,16 @@ Exact whole-table ranking reads its input more than once (a sampling pass
 for range boundaries, then the ranking pass). Materialising the input first
 keeps those passes from recomputing everything upstream.
 
-The checkpoint goes to the shared folder the session names in
-``spark.checkpoint.dir``; a reliable checkpoint survives the loss of any
-executor. Without a configured folder the table is persisted instead, and a
+The table goes to the shared folder the session names in
+``spark.checkpoint.dir`` (a written table survives the loss of any
+executor). Without a configured folder the table is persisted instead, and a
 lost partition is recomputed from its (deterministic) lineage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -30,11 +32,15 @@ def checkpoint_folder(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Return ``df`` computed once: checkpointed when a folder is configured, else persisted."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_folder(df):
-        # Persisting first lets the checkpoint write reuse the computed rows.
-        saved = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return saved
-    return kept
+    """Return ``df`` computed once.
+
+    With a checkpoint folder the rows are written there as a Parquet table
+    and read back: the lineage is cut, a lost executor costs only a re-read,
+    and later readers prune columns. Without one the rows are persisted.
+    """
+    folder = checkpoint_folder(df)
+    if folder:
+        path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
