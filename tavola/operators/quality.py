@@ -331,3 +331,100 @@ def recurring_issues(results: DataFrame, as_of=None, days: int = 7) -> DataFrame
         ).cast("decimal(10,4)").alias("avg_failure_pct"),
     )
     return per.filter((F.col("times_failed") + F.col("times_warned")) > 0)
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the run-history reports return, stated in DuckDB SQL over the view dq_results.
+# Half-up rounding is done on integers so no double rounding can differ.
+
+RUN_SUMMARY_SQL = """
+SELECT run_id,
+       max(run_timestamp) AS run_timestamp,
+       count(*)::BIGINT AS total_checks,
+       count(*) FILTER (WHERE status = 'PASSED')::BIGINT AS checks_passed,
+       count(*) FILTER (WHERE status = 'WARNING')::BIGINT AS checks_warned,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PASSED', 'WARNING'))::BIGINT AS checks_failed,
+       CASE WHEN count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PASSED', 'WARNING')) > 0 THEN 'FAILED'
+            WHEN count(*) FILTER (WHERE status = 'WARNING') > 0 THEN 'WARNING'
+            ELSE 'PASSED' END AS overall_status
+FROM dq_results
+GROUP BY run_id
+"""
+
+RUN_HISTORY_SQL = f"""
+WITH runs AS ({RUN_SUMMARY_SQL})
+SELECT run_id, run_timestamp, total_checks, checks_passed, checks_warned, checks_failed, overall_status,
+       CAST(CAST(((2 * checks_passed * 1000 + total_checks) // (2 * total_checks)) AS DECIMAL(18, 1)) * CAST(0.1 AS DECIMAL(2, 1)) AS DECIMAL(5, 1)) AS pass_rate,
+       row_number() OVER (ORDER BY run_timestamp DESC, run_id DESC)::INT AS recency
+FROM runs
+ORDER BY run_timestamp DESC, run_id DESC
+LIMIT 10
+"""
+
+LATEST_ISSUES_SQL = """
+WITH latest AS (SELECT run_id FROM dq_results ORDER BY run_timestamp DESC, run_id DESC LIMIT 1)
+SELECT result_id, check_category, check_name, layer, table_name, column_name, status, records_checked,
+       records_failed, failure_percentage,
+       row_number() OVER (ORDER BY failure_percentage DESC NULLS LAST, layer NULLS FIRST,
+                                   table_name NULLS FIRST, result_id)::INT AS issue_rank
+FROM dq_results
+WHERE run_id IN (SELECT run_id FROM latest) AND status IN ('FAILED', 'WARNING', 'ERROR')
+"""
+
+PASS_RATES_SQL = """
+WITH latest AS (SELECT run_id FROM dq_results ORDER BY run_timestamp DESC, run_id DESC LIMIT 1),
+per AS (
+  SELECT check_category, count(*) AS total_checks,
+         count(*) FILTER (WHERE status = 'PASSED') AS passed,
+         count(*) FILTER (WHERE status = 'WARNING') AS warned,
+         count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PASSED', 'WARNING')) AS failed
+  FROM dq_results WHERE run_id IN (SELECT run_id FROM latest) GROUP BY check_category)
+SELECT check_category, total_checks::BIGINT AS total_checks, passed::BIGINT AS passed, warned::BIGINT AS warned,
+       failed::BIGINT AS failed,
+       CAST(CAST(((2 * passed * 1000 + total_checks) // (2 * total_checks)) AS DECIMAL(18, 1)) * CAST(0.1 AS DECIMAL(2, 1)) AS DECIMAL(5, 1)) AS pass_rate
+FROM per
+"""
+
+RECURRING_ISSUES_SQL = """
+WITH bounds AS (SELECT max(run_timestamp) AS e FROM dq_results),
+scoped AS (SELECT r.* FROM dq_results r, bounds b
+           WHERE r.run_timestamp >= b.e - INTERVAL 7 DAY AND r.run_timestamp <= b.e),
+per AS (
+  SELECT table_name, check_category, count(*) AS times_checked,
+         count(*) FILTER (WHERE status = 'FAILED') AS times_failed,
+         count(*) FILTER (WHERE status = 'WARNING') AS times_warned,
+         sum(CAST(failure_percentage * 10000 AS HUGEINT)) AS s, count(failure_percentage) AS n
+  FROM scoped GROUP BY table_name, check_category)
+SELECT table_name, check_category, times_checked::BIGINT AS times_checked, times_failed::BIGINT AS times_failed,
+       times_warned::BIGINT AS times_warned,
+       CASE WHEN n = 0 THEN NULL
+            ELSE CAST(CAST(((2 * s + n) // (2 * n)) AS DECIMAL(18, 4)) * CAST(0.0001 AS DECIMAL(5, 4)) AS DECIMAL(10, 4)) END AS avg_failure_pct
+FROM per
+WHERE times_failed + times_warned > 0
+"""
+
+REGRADE_SQL = """
+WITH cand AS (
+  SELECT r.result_id, t.warning_threshold AS w, t.failure_threshold AS f,
+         (t.layer IS NOT NULL)::INT + (t.table_name IS NOT NULL)::INT + (t.column_name IS NOT NULL)::INT AS spec
+  FROM dq_results r
+  JOIN dq_thresholds t
+    ON t.is_active AND t.check_category = r.check_category
+   AND (t.layer IS NULL OR t.layer = r.layer)
+   AND (t.table_name IS NULL OR t.table_name = r.table_name)
+   AND (t.column_name IS NULL OR t.column_name = r.column_name)),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY spec DESC, f ASC NULLS LAST, w ASC NULLS LAST) AS rn
+  FROM cand),
+used AS (
+  SELECT r.result_id, r.records_checked, r.records_failed, b.result_id IS NOT NULL AS threshold_matched,
+         CAST(CASE WHEN b.result_id IS NOT NULL THEN b.w ELSE r.warning_threshold END AS DECIMAL(10, 4)) AS wt,
+         CAST(CASE WHEN b.result_id IS NOT NULL THEN b.f ELSE r.failure_threshold END AS DECIMAL(10, 4)) AS ft
+  FROM dq_results r LEFT JOIN best b ON b.result_id = r.result_id AND b.rn = 1)
+SELECT result_id, threshold_matched, wt AS warning_threshold, ft AS failure_threshold,
+       CASE WHEN records_failed IS NULL OR records_failed = 0 OR records_checked = 0 THEN 'PASSED'
+            WHEN ft IS NOT NULL AND records_failed >= ft * records_checked THEN 'FAILED'
+            WHEN wt IS NOT NULL AND records_failed >= wt * records_checked THEN 'WARNING'
+            ELSE 'PASSED' END AS graded_status
+FROM used
+"""

@@ -321,3 +321,48 @@ def unmatched_values(orders: DataFrame, column: str, dim: DataFrame) -> DataFram
     """Current orders whose ``column`` equals no dimension row exactly (NULL matches none)."""
     keys = dim.select(column)
     return orders.join(F.broadcast(keys), column, "left_anti")
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the generated dimensions hold, in DuckDB SQL.
+
+_DUCK_PERIOD = (
+    "CASE WHEN h BETWEEN 6 AND 10 THEN 'Breakfast' WHEN h BETWEEN 11 AND 14 THEN 'Lunch' "
+    "WHEN h BETWEEN 15 AND 17 THEN 'Afternoon' WHEN h BETWEEN 18 AND 21 THEN 'Dinner' ELSE 'Late Night' END"
+)
+
+DIM_TIME_SQL = f"""
+SELECT (h * 100 + m)::INT AS time_key, h::INT AS hour, m::INT AS minute,
+       lpad(h::VARCHAR, 2, '0') || ':' || lpad(m::VARCHAR, 2, '0') AS time_24,
+       (CASE WHEN h % 12 = 0 THEN 12 ELSE h % 12 END)::INT AS hour_12,
+       CASE WHEN h < 12 THEN 'AM' ELSE 'PM' END AS am_pm,
+       {_DUCK_PERIOD} AS day_period,
+       h BETWEEN 11 AND 13 AS is_lunch_rush, h BETWEEN 17 AND 19 AS is_dinner_rush,
+       (h BETWEEN 11 AND 13 OR h BETWEEN 17 AND 19) AS is_peak_hour
+FROM (SELECT i // 60 AS h, i % 60 AS m FROM range(1440) t(i))
+"""
+
+DIM_DATE_SQL = """
+SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_key, d AS full_date, year(d)::INT AS year,
+       quarter(d)::INT AS quarter, month(d)::INT AS month, monthname(d) AS month_name, day(d)::INT AS day_of_month,
+       dayofyear(d)::INT AS day_of_year, dayofweek(d)::INT AS day_of_week, dayname(d) AS day_name,
+       dayofweek(d) IN (0, 6) AS is_weekend, week(d)::INT AS iso_week, isoyear(d)::INT AS iso_year,
+       year(d)::INT AS fiscal_year,
+       (month(d) = 1 AND day(d) = 1) OR (month(d) = 7 AND day(d) = 4) OR (month(d) = 12 AND day(d) = 25)
+         OR (month(d) = 11 AND dayofweek(d) = 4 AND day(d) BETWEEN 22 AND 28) AS is_holiday
+FROM (SELECT CAST(t.d AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d))
+"""
+
+DIM_PAYMENT_METHOD_SQL = """
+SELECT md5(m) AS payment_method_key, m AS payment_method, t AS payment_type, dig AS is_digital,
+       CAST(fee AS DECIMAL(5, 4)) AS processing_fee_pct
+FROM (VALUES ('Credit Card', 'Card', false, '0.0295'), ('Debit Card', 'Card', false, '0.0150'),
+             ('Cash', 'Cash', false, '0.0000'), ('Mobile Pay', 'Digital', true, '0.0250'),
+             ('Gift Card', 'Gift Card', false, '0.0000')) v(m, t, dig, fee)
+"""
+
+DIM_ORDER_TYPE_SQL = """
+SELECT md5(o) AS order_type_key, o AS order_type, s AS is_in_store, n::INT AS avg_service_minutes
+FROM (VALUES ('Dine-In', true, 5), ('Takeout', true, 3), ('Drive-Thru', false, 4), ('Delivery', false, 30),
+             ('Catering', false, 60)) v(o, s, n)
+"""

@@ -492,3 +492,96 @@ def enrich_inventory(stg: DataFrame, as_of=None, lineage: bool = False) -> DataF
         }
     )
     return out.select(*INT_INVENTORY_COLUMNS, *(LINEAGE if lineage else []))
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the cleaned customers and orders hold, in DuckDB SQL over views named
+# like the raw tables, written out from the same rules as the Spark code.
+
+
+def _d_clean(c: str) -> str:
+    return f"(CASE WHEN trim({c}) IN ('', 'NULL', 'null') THEN NULL ELSE trim({c}) END)"
+
+
+def _d_initcap(c: str) -> str:
+    return f"array_to_string(list_transform(string_split(lower({_d_clean(c)}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+
+def _d_number(c: str, target: str, scale: int) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38, 12)), {scale}) AS {target}) END)"
+    )
+
+
+def _d_date(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim({c}) AS DATE) END)"
+
+
+def _d_bool(c: str) -> str:
+    return f"coalesce(upper(trim({c})) IN ('TRUE', 'YES', '1'), false)"
+
+
+def _d_current(typed: str, key: str) -> str:
+    return (
+        f"SELECT * FROM ({typed}) WHERE {key} IS NOT NULL "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _loaded_at DESC, _source_file DESC) = 1"
+    )
+
+
+INT_CUSTOMERS_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('customer_id')} AS customer_id, {_d_initcap('first_name')} AS first_name,
+         {_d_initcap('last_name')} AS last_name, lower({_d_clean('email')}) AS email,
+         upper({_d_clean('state')}) AS state, {_d_clean('zip_code')} AS zip_code,
+         {_d_date('birth_date')} AS birth_date, {_d_date('signup_date')} AS signup_date,
+         coalesce({_d_clean('loyalty_tier')}, 'Bronze') AS loyalty_tier,
+         coalesce({_d_number('loyalty_points', 'INTEGER', 0)}, 0) AS loyalty_points,
+         {_d_clean('preferred_location')} AS preferred_location_id,
+         {_d_bool('marketing_opt_in')} AS marketing_opt_in, _loaded_at, _source_file
+  FROM raw_customers''', 'customer_id')})
+SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name, email, state, zip_code,
+       birth_date, signup_date, loyalty_tier,
+       (CASE upper(loyalty_tier) WHEN 'PLATINUM' THEN 4 WHEN 'GOLD' THEN 3 WHEN 'SILVER' THEN 2
+             WHEN 'BRONZE' THEN 1 ELSE 0 END)::INT AS loyalty_tier_rank,
+       loyalty_points, preferred_location_id, marketing_opt_in,
+       (2026 - year(birth_date))::INT AS age, (DATE '2026-01-01' - signup_date)::INT AS customer_tenure_days
+FROM cur
+"""
+
+_D_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]"
+
+INT_ORDERS_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('order_id')} AS order_id, {_d_clean('customer_id')} AS customer_id,
+         {_d_clean('employee_id')} AS employee_id, {_d_clean('location_id')} AS location_id,
+         {_d_date('order_date')} AS order_date,
+         CASE WHEN regexp_full_match(trim(order_time), '{_D_TIME}:[0-5][0-9]') THEN trim(order_time)
+              WHEN regexp_full_match(trim(order_time), '{_D_TIME}') THEN trim(order_time) || ':00'
+              WHEN regexp_full_match(trim(order_time), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_D_TIME}:[0-5][0-9]')
+              THEN substr(trim(order_time), 12, 8) END AS order_time,
+         {_d_clean('order_type')} AS order_type, {_d_clean('order_status')} AS order_status,
+         {_d_clean('payment_method')} AS payment_method,
+         coalesce({_d_number('subtotal', 'DECIMAL(10, 2)', 2)}, 0) AS subtotal,
+         coalesce({_d_number('tax_amount', 'DECIMAL(10, 2)', 2)}, 0) AS tax_amount,
+         coalesce({_d_number('discount_amount', 'DECIMAL(10, 2)', 2)}, 0) AS discount_amount,
+         coalesce({_d_number('tip_amount', 'DECIMAL(10, 2)', 2)}, 0) AS tip_amount,
+         coalesce({_d_number('total_amount', 'DECIMAL(10, 2)', 2)}, 0) AS total_amount,
+         _loaded_at, _source_file
+  FROM raw_orders''', 'order_id')}),
+lines AS ({_d_current(f"SELECT {_d_clean('order_item_id')} AS order_item_id, {_d_clean('order_id')} AS order_id, _loaded_at, _source_file FROM raw_order_items", 'order_item_id')}),
+counts AS (SELECT order_id, count(*) AS n FROM lines WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT c.order_id, customer_id, employee_id, location_id, order_date, order_time,
+       CASE WHEN order_date IS NOT NULL AND order_time IS NOT NULL
+            THEN strptime(strftime(order_date, '%Y-%m-%d') || ' ' || order_time, '%Y-%m-%d %H:%M:%S') END AS order_timestamp,
+       substr(order_time, 1, 2)::INT AS order_hour, dayname(order_date) AS day_name,
+       CASE WHEN substr(order_time, 1, 2)::INT BETWEEN 6 AND 10 THEN 'Breakfast'
+            WHEN substr(order_time, 1, 2)::INT BETWEEN 11 AND 14 THEN 'Lunch'
+            WHEN substr(order_time, 1, 2)::INT BETWEEN 15 AND 17 THEN 'Afternoon'
+            WHEN substr(order_time, 1, 2)::INT BETWEEN 18 AND 21 THEN 'Dinner' ELSE 'Late Night' END AS order_period,
+       dayofweek(order_date) IN (0, 6) AS is_weekend, order_type, order_status, payment_method,
+       subtotal, tax_amount, discount_amount, tip_amount, total_amount,
+       discount_amount > 0 AS has_discount, tip_amount > 0 AS has_tip, customer_id IS NULL AS is_guest,
+       coalesce(n, 0)::BIGINT AS item_count
+FROM cur c LEFT JOIN counts USING (order_id)
+"""

@@ -358,3 +358,52 @@ def failing_line_rows(w: Warehouse) -> DataFrame:
     )
     cols = ["check_name", "order_item_id", "order_id", "item_id", F.col("_loaded_at").cast("timestamp_ntz").alias("_loaded_at")]
     return no_order.select(*cols).unionByName(no_item.select(*cols))
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the census, freshness and raw key checks return, in DuckDB SQL over views
+# named like the raw tables. Percentages round half up on integers.
+
+
+def _duck_clean(col: str) -> str:
+    return f"CASE WHEN trim({col}) IN ('', 'NULL', 'null') THEN NULL ELSE trim({col}) END"
+
+
+def _duck_pct4(failed: str, checked: str) -> str:
+    return (
+        f"CASE WHEN {checked} = 0 THEN CAST(0 AS DECIMAL(10, 4)) ELSE CAST(CAST((2 * {failed} * 1000000 + {checked}) "
+        f"// (2 * {checked}) AS DECIMAL(18, 4)) * CAST(0.0001 AS DECIMAL(5, 4)) AS DECIMAL(10, 4)) END"
+    )
+
+
+LAYER_CENSUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, "
+    f"CASE WHEN count(*) = 0 THEN 'EMPTY' ELSE 'OK' END AS status FROM {t}"
+    for t in RAW_TABLES
+)
+
+FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, max(_loaded_at) AS last_loaded_at, "
+    f"floor((epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max(_loaded_at))) / 3600000000.0)::BIGINT "
+    f"AS hours_since_load, "
+    f"CASE WHEN floor((epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max(_loaded_at))) / 3600000000.0) <= 24 "
+    f"THEN 'PASS' WHEN floor((epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max(_loaded_at))) / 3600000000.0) "
+    f"<= 48 THEN 'WARN' ELSE 'FAIL' END AS status FROM {t}"
+    for t in RAW_TABLES
+)
+
+NULL_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'null_{c}' AS check_name, '{t}' AS table_name, '{c}' AS column_name, n::BIGINT AS records_checked, "
+    f"f::BIGINT AS records_failed, {_duck_pct4('f', 'n')} AS failure_percentage, "
+    f"CASE WHEN f = 0 THEN 'PASSED' WHEN f * 100 < 5 * n THEN 'WARNING' ELSE 'FAILED' END AS status "
+    f"FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {_duck_clean(c)} IS NULL) AS f FROM {t})"
+    for t, c in NULL_KEY_CHECKS
+)
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'duplicate_{c}' AS check_name, '{t}' AS table_name, '{c}' AS column_name, n::BIGINT AS records_checked, "
+    f"f::BIGINT AS records_failed, {_duck_pct4('f', 'n')} AS failure_percentage, "
+    f"CASE WHEN f = 0 THEN 'PASSED' ELSE 'FAILED' END AS status "
+    f"FROM (SELECT count(k) AS n, count(k) - count(DISTINCT k) AS f FROM (SELECT {_duck_clean(c)} AS k FROM {t}))"
+    for t, c in DUPLICATE_KEY_CHECKS
+)
