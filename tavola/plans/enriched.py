@@ -320,6 +320,25 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
     return _current(typed, ["order_item_id"]).filter(F.col("order_id").isNotNull())
 
 
+def stage_order_lines(raw: DataFrame) -> DataFrame:
+    """Current order lines without the free-text customizations, for sales and counts.
+
+    Choosing the current version aggregates whole rows, so leaving the
+    free-text column out here keeps it out of the scan and the shuffle of
+    every sales job.
+    """
+    typed = raw.select(
+        clean_text("order_item_id").alias("order_item_id"),
+        clean_text("order_id").alias("order_id"),
+        clean_text("item_id").alias("item_id"),
+        to_int("quantity").alias("quantity"),
+        to_decimal("unit_price", 10, 2).alias("unit_price"),
+        to_decimal("line_total", 10, 2).alias("line_total"),
+        *LINEAGE,
+    )
+    return _current(typed, ["order_item_id"]).filter(F.col("order_id").isNotNull())
+
+
 INT_ORDER_ITEMS_COLUMNS = [
     "order_item_id", "order_id", "item_id", "quantity", "unit_price", "line_total",
     "customizations", "has_customization",

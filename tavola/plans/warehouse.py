@@ -67,6 +67,10 @@ class Warehouse:
     def stg_order_items(self) -> DataFrame:
         return enr.stage_order_items(self.raw("raw_order_items"))
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return enr.stage_order_lines(self.raw("raw_order_items"))
+
     @cached_property
     def stg_orders(self) -> DataFrame:
         return enr.stage_orders(self.raw("raw_orders"))
@@ -110,7 +114,7 @@ class Warehouse:
 
     @cached_property
     def int_orders(self) -> DataFrame:
-        return enr.enrich_orders(self.stg_orders, self.int_order_items)
+        return enr.enrich_orders(self.stg_orders, self.order_lines)
 
     @cached_property
     def int_suppliers(self) -> DataFrame:
@@ -164,7 +168,7 @@ class Warehouse:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return self._keep(facts.sales_lines(self.int_order_items, self.sales, self.dim_menu_item))
+        return self._keep(facts.sales_lines(self.order_lines, self.sales, self.dim_menu_item))
 
     @cached_property
     def fct_sales(self) -> DataFrame:
@@ -176,7 +180,7 @@ class Warehouse:
 
     @cached_property
     def fct_daily_summary(self) -> DataFrame:
-        return self._keep(facts.daily_summary(self.int_orders, self.int_order_items))
+        return self._keep(facts.daily_summary(self.int_orders, self.order_lines))
 
     @cached_property
     def inventory_snapshot(self) -> DataFrame:
