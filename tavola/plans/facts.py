@@ -501,3 +501,59 @@ def menu_item_reach(lines: DataFrame) -> DataFrame:
         F.dense_rank().over(overall).cast("int").alias("overall_rank"),
         F.dense_rank().over(in_cat).cast("int").alias("category_rank"),
     )
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the daily summary holds, in DuckDB SQL over views named like the raw
+# tables. Ratios are rounded half up (away from zero) on integer cents.
+
+
+def duck_ratio(num_units: str, den: str, scale: int) -> str:
+    """``num_units / den`` in units of ``1 / scale``, rounded half away from zero, NULL when ``den`` is 0."""
+    return (
+        f"(CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(sign({num_units}) * sign({den}) * "
+        f"((2 * abs({num_units}) + abs({den})) // (2 * abs({den}))) AS DECIMAL(18, 0)) END)"
+    )
+
+
+def _cents(col: str) -> str:
+    return f"CAST(({col}) * 100 AS HUGEINT)"
+
+
+def _daily_sql() -> str:
+    from tavola.plans.enriched import INT_ORDERS_SQL, _d_clean, _d_current, _d_number
+
+    lines = _d_current(
+        f"SELECT {_d_clean('order_item_id')} AS order_item_id, {_d_clean('order_id')} AS order_id, "
+        f"{_d_number('quantity', 'INTEGER', 0)} AS quantity, _loaded_at, _source_file FROM raw_order_items",
+        "order_item_id",
+    )
+    aov = duck_ratio(_cents("sum(total_amount)"), "count(*)", 100)
+    rate = duck_ratio(_cents("sum(discount_amount)") + " * 10000", _cents("sum(subtotal)"), 100)
+    return f"""
+WITH o AS ({INT_ORDERS_SQL}),
+lines AS ({lines}),
+units AS (SELECT order_id, sum(quantity) AS u FROM lines WHERE order_id IS NOT NULL GROUP BY order_id),
+done AS (SELECT o.*, units.u FROM o LEFT JOIN units USING (order_id)
+         WHERE order_status = 'Completed' AND order_date IS NOT NULL)
+SELECT (year(order_date) * 10000 + month(order_date) * 100 + day(order_date))::INT AS date_key, order_date,
+       location_id, count(*)::BIGINT AS total_orders, coalesce(sum(u), 0)::BIGINT AS total_items,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers,
+       count(*) FILTER (WHERE customer_id IS NULL)::BIGINT AS guest_orders,
+       CAST(sum(subtotal) AS DECIMAL(18, 2)) AS gross_sales, CAST(sum(discount_amount) AS DECIMAL(18, 2)) AS total_discounts,
+       CAST(sum(subtotal) - sum(discount_amount) AS DECIMAL(18, 2)) AS net_sales,
+       CAST(sum(tip_amount) AS DECIMAL(18, 2)) AS total_tips, CAST(sum(total_amount) AS DECIMAL(18, 2)) AS total_revenue,
+       CAST({aov} * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(12, 2)) AS avg_order_value,
+       CAST({rate} * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(12, 2)) AS discount_rate,
+       count(*) FILTER (WHERE order_type = 'Dine-In')::BIGINT AS dine_in_orders,
+       count(*) FILTER (WHERE order_type = 'Takeout')::BIGINT AS takeout_orders,
+       count(*) FILTER (WHERE order_type = 'Drive-Thru')::BIGINT AS drive_thru_orders,
+       count(*) FILTER (WHERE order_period = 'Lunch')::BIGINT AS lunch_orders,
+       count(*) FILTER (WHERE order_period = 'Dinner')::BIGINT AS dinner_orders,
+       dayofweek(order_date) IN (0, 6) AS is_weekend
+FROM done
+GROUP BY order_date, location_id
+"""
+
+
+DAILY_SUMMARY_SQL = _daily_sql()

@@ -1048,3 +1048,30 @@ def supplier_spend(suppliers: DataFrame, ingredients: DataFrame, recipes: DataFr
         F.round(F.coalesce(F.col("_spend"), F.lit(0)), 2).cast("decimal(18,2)").alias("estimated_spend"),
         "ingredient_categories",
     )
+
+
+# --------------------------------------------------------------------------- statements for DuckDB
+# What the daily sales report holds, in DuckDB SQL over views named like the raw tables.
+
+
+def _daily_sales_summary_sql() -> str:
+    from tavola.plans.enriched import _d_clean, _d_current
+    from tavola.plans.facts import DAILY_SUMMARY_SQL
+
+    locations = _d_current(
+        f"SELECT {_d_clean('location_id')} AS location_id, {_d_clean('location_name')} AS location_name, "
+        "_loaded_at, _source_file FROM raw_locations",
+        "location_id",
+    )
+    return f"""
+WITH d AS ({DAILY_SUMMARY_SQL}), l AS ({locations})
+SELECT d.order_date, d.location_id, l.location_name, d.total_orders, d.total_revenue, d.avg_order_value,
+       lag(d.total_revenue, 1) OVER w AS prev_day_revenue,
+       CAST(d.total_revenue - lag(d.total_revenue, 1) OVER w AS DECIMAL(18, 2)) AS revenue_change,
+       lag(d.total_revenue, 7) OVER w AS same_day_last_week_revenue
+FROM d LEFT JOIN l ON l.location_id = d.location_id
+WINDOW w AS (PARTITION BY d.location_id ORDER BY d.order_date)
+"""
+
+
+DAILY_SALES_SUMMARY_SQL = _daily_sales_summary_sql()

@@ -9,7 +9,7 @@ import pytest
 
 from tavola import jobs
 from tavola.operators import quality as oq
-from tavola.plans import dimensions, enriched
+from tavola.plans import dimensions, enriched, facts, reports
 from tavola.plans import quality as pq
 
 STATEMENTS = {
@@ -29,6 +29,8 @@ STATEMENTS = {
     "dq_pass_rates": oq.PASS_RATES_SQL,
     "dq_recurring_issues": oq.RECURRING_ISSUES_SQL,
     "dq_regrade": oq.REGRADE_SQL,
+    "fct_daily_summary": facts.DAILY_SUMMARY_SQL,
+    "rpt_daily_sales_summary": reports.DAILY_SALES_SUMMARY_SQL,
 }
 
 
