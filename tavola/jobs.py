@@ -22,17 +22,20 @@ from tavola.plans import quality as dq
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults
 
-_OPEN: dict[tuple[int, str], Warehouse] = {}
-# The shared warehouse stores its widely read tables once (as the facts of a
-# warehouse are stored), so reports in one session read them instead of
-# recomputing staging and joins.
+_OPEN: dict[tuple[int, str, bool], Warehouse] = {}
 
 
-def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The shared ``Warehouse`` of this session and folder."""
-    key = (id(spark), tables_dir)
+def warehouse(spark: SparkSession, tables_dir: str, stored: bool = False) -> Warehouse:
+    """The shared ``Warehouse`` of this session and folder.
+
+    Single queries use lazy plans, which Catalyst optimises end to end. Runs
+    that read many models (the full refresh, the quality run) use a
+    warehouse that stores its widely read tables once, so each model reads
+    them instead of recomputing staging and joins.
+    """
+    key = (id(spark), tables_dir, stored)
     if key not in _OPEN:
-        _OPEN[key] = Warehouse(apply_defaults(spark), tables_dir, stored=True)
+        _OPEN[key] = Warehouse(apply_defaults(spark), tables_dir, stored=stored)
     return _OPEN[key]
 
 
@@ -229,7 +232,7 @@ def dq_regrade(spark, tables_dir):
 
 def quality_run(spark, tables_dir):
     """The 27 default checks, graded with the thresholds table."""
-    w = warehouse(spark, tables_dir)
+    w = warehouse(spark, tables_dir, stored=True)
     return dq.quality_run(w, w.raw("dq_thresholds"))
 
 
@@ -313,7 +316,7 @@ def refresh_warehouse(spark, tables_dir):
     Shared facts are stored once by the warehouse, so each model's count is a
     small job over stored inputs; the report is one row per model.
     """
-    w = warehouse(spark, tables_dir)
+    w = warehouse(spark, tables_dir, stored=True)
     rows = []
     for layer, names in MODELS.items():
         for name in names:
@@ -333,7 +336,7 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
     """
     from tavola.sources.sinks import write_table
 
-    w = warehouse(spark, tables_dir)
+    w = warehouse(spark, tables_dir, stored=True)
     for layer, names in MODELS.items():
         for name in names:
             part = PARTITIONS.get(name)
