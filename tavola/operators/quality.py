@@ -168,8 +168,9 @@ def apply_thresholds(results: DataFrame, thresholds: DataFrame) -> DataFrame:
     A row applies when it is active, its check_category is equal and each of
     layer, table_name and column_name is NULL or equal. The row with most
     non-NULL scope fields wins; ties go to the smaller failure, then warning
-    threshold. Without one the result keeps its own thresholds. The
-    thresholds table is a small fixed lookup, broadcast to every task.
+    threshold. Without one the result keeps its own thresholds. The join is
+    an equi-join on the category; Spark broadcasts the thresholds when its
+    size check allows.
     Needs ``result_id`` on ``results``; adds ``threshold_matched``,
     ``warning_used``, ``failure_used`` and ``graded_status``.
     """
@@ -197,9 +198,7 @@ def apply_thresholds(results: DataFrame, thresholds: DataFrame) -> DataFrame:
         + F.col("_table").isNotNull().cast("int")
         + F.col("_column").isNotNull().cast("int")
     )
-    candidates = r.select("result_id", "check_category", "layer", "table_name", "column_name").join(
-        F.broadcast(t), cond, "inner"
-    )
+    candidates = r.select("result_id", "check_category", "layer", "table_name", "column_name").join(t, cond, "inner")
     best = candidates.groupBy("result_id").agg(
         F.min(
             F.struct(

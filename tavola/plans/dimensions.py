@@ -318,7 +318,10 @@ def dim_order_type(spark: SparkSession) -> DataFrame:
 
 
 def unmatched_values(orders: DataFrame, column: str, dim: DataFrame) -> DataFrame:
-    """Current orders whose ``column`` equals no dimension row exactly (NULL matches none)."""
+    """Current orders whose ``column`` equals no dimension row exactly (NULL matches none).
+
+    ``dim`` is one of the fixed five-row dimensions, so its keys are broadcast.
+    """
     keys = dim.select(column)
     return orders.join(F.broadcast(keys), column, "left_anti")
 
