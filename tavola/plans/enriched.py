@@ -604,3 +604,103 @@ SELECT c.order_id, customer_id, employee_id, location_id, order_date, order_time
        coalesce(n, 0)::BIGINT AS item_count
 FROM cur c LEFT JOIN counts USING (order_id)
 """
+
+
+def _d_ratio1(num: str, den_hundredths: int) -> str:
+    """``num / (den_hundredths / 100)`` rounded half up to one place, for non-negative or negative ``num``."""
+    return (
+        f"CAST(CAST(sign({num}) * ((2 * abs({num}) * 1000 + {den_hundredths}) // (2 * {den_hundredths})) "
+        f"AS DECIMAL(18, 1)) * CAST(0.1 AS DECIMAL(2, 1)) AS DECIMAL(10, 1))"
+    )
+
+
+INT_EMPLOYEES_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('employee_id')} AS employee_id, {_d_initcap('first_name')} AS first_name,
+         {_d_initcap('last_name')} AS last_name, lower({_d_clean('email')}) AS email,
+         {_d_date('hire_date')} AS hire_date, {_d_clean('job_title')} AS job_title,
+         {_d_number('hourly_rate', 'DECIMAL(10, 2)', 2)} AS hourly_rate, {_d_clean('location_id')} AS location_id,
+         {_d_clean('manager_id')} AS manager_id, {_d_clean('employment_status')} AS employment_status,
+         _loaded_at, _source_file
+  FROM raw_employees''', 'employee_id')})
+SELECT employee_id, first_name, last_name, first_name || ' ' || last_name AS full_name, email, hire_date, job_title,
+       hourly_rate, location_id, manager_id, employment_status,
+       coalesce(lower(job_title) LIKE '%manager%' OR lower(job_title) LIKE '%director%'
+                OR lower(job_title) LIKE '%supervisor%', false) AS is_manager,
+       (DATE '2026-01-01' - hire_date)::INT AS tenure_days,
+       {_d_ratio1("(DATE '2026-01-01' - hire_date)", 36525)} AS tenure_years
+FROM cur
+"""
+
+INT_MENU_ITEMS_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('item_id')} AS item_id, {_d_clean('item_name')} AS item_name, {_d_clean('category')} AS category,
+         {_d_clean('subcategory')} AS subcategory, {_d_clean('description')} AS description,
+         {_d_number('base_price', 'DECIMAL(10, 2)', 2)} AS base_price, {_d_bool('is_active')} AS is_active,
+         {_d_bool('is_seasonal')} AS is_seasonal, {_d_number('calories', 'INTEGER', 0)} AS calories,
+         {_d_number('prep_time_minutes', 'INTEGER', 0)} AS prep_time_minutes,
+         {_d_date('introduced_date')} AS introduced_date, _loaded_at, _source_file
+  FROM raw_menu_items''', 'item_id')})
+SELECT item_id, item_name, category, subcategory, description, base_price, is_active, is_seasonal, calories,
+       prep_time_minutes, introduced_date, (DATE '2026-01-01' - introduced_date)::INT AS days_on_menu,
+       CASE WHEN base_price < 5 THEN 'Budget' WHEN base_price < 8 THEN 'Standard' WHEN base_price < 12 THEN 'Premium'
+            ELSE 'Gourmet' END AS price_tier,
+       CASE WHEN calories < 300 THEN 'Light' WHEN calories < 500 THEN 'Moderate' WHEN calories < 700 THEN 'Hearty'
+            ELSE 'Indulgent' END AS calorie_category
+FROM cur
+"""
+
+INT_INGREDIENTS_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('ingredient_id')} AS ingredient_id, {_d_clean('ingredient_name')} AS ingredient_name,
+         {_d_clean('category')} AS category, {_d_clean('unit_of_measure')} AS unit_of_measure,
+         {_d_number('cost_per_unit', 'DECIMAL(10, 2)', 2)} AS cost_per_unit, {_d_clean('supplier_id')} AS supplier_id,
+         {_d_bool('is_allergen')} AS is_allergen, {_d_clean('allergen_type')} AS allergen_type,
+         {_d_number('shelf_life_days', 'INTEGER', 0)} AS shelf_life_days, {_d_clean('storage_type')} AS storage_type,
+         _loaded_at, _source_file
+  FROM raw_ingredients''', 'ingredient_id')})
+SELECT ingredient_id, ingredient_name, category, unit_of_measure, cost_per_unit, supplier_id, is_allergen,
+       allergen_type, shelf_life_days, storage_type,
+       CASE WHEN cost_per_unit < 0.50 THEN 'Low Cost' WHEN cost_per_unit < 2 THEN 'Medium Cost'
+            WHEN cost_per_unit < 5 THEN 'High Cost' ELSE 'Premium' END AS cost_tier
+FROM cur
+"""
+
+INT_SUPPLIERS_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('supplier_id')} AS supplier_id, {_d_clean('supplier_name')} AS supplier_name,
+         {_d_clean('contact_name')} AS contact_name, lower({_d_clean('email')}) AS email, {_d_clean('city')} AS city,
+         upper({_d_clean('state')}) AS state, {_d_clean('zip_code')} AS zip_code,
+         {_d_clean('payment_terms')} AS payment_terms, {_d_number('lead_time_days', 'INTEGER', 0)} AS lead_time_days,
+         {_d_bool('is_active')} AS is_active, _loaded_at, _source_file
+  FROM raw_suppliers''', 'supplier_id')}),
+ing AS ({_d_current(f"SELECT {_d_clean('ingredient_id')} AS ingredient_id, {_d_clean('supplier_id')} AS supplier_id, _loaded_at, _source_file FROM raw_ingredients", 'ingredient_id')}),
+counts AS (SELECT supplier_id, count(*) AS n FROM ing WHERE supplier_id IS NOT NULL GROUP BY supplier_id)
+SELECT s.supplier_id, supplier_name, contact_name, email, city, state, city || ', ' || state AS city_state, zip_code,
+       payment_terms,
+       coalesce(TRY_CAST(nullif(regexp_extract(payment_terms, '([0-9]+)', 1), '') AS INTEGER), 30) AS payment_days,
+       lead_time_days, is_active, coalesce(n, 0)::BIGINT AS ingredient_count
+FROM cur s LEFT JOIN counts USING (supplier_id)
+"""
+
+INT_INVENTORY_SQL = f"""
+WITH cur AS ({_d_current(f'''
+  SELECT {_d_clean('inventory_id')} AS inventory_id, {_d_clean('location_id')} AS location_id,
+         {_d_clean('ingredient_id')} AS ingredient_id, {_d_date('snapshot_date')} AS snapshot_date,
+         coalesce({_d_number('quantity_on_hand', 'INTEGER', 0)}, 0) AS quantity_on_hand,
+         coalesce({_d_number('quantity_reserved', 'INTEGER', 0)}, 0) AS quantity_reserved,
+         coalesce({_d_number('reorder_point', 'INTEGER', 0)}, 0) AS reorder_point,
+         coalesce({_d_number('reorder_quantity', 'INTEGER', 0)}, 0) AS reorder_quantity,
+         {_d_date('last_restock_date')} AS last_restock_date, {_d_date('expiration_date')} AS expiration_date,
+         _loaded_at, _source_file
+  FROM raw_inventory''', 'inventory_id')})
+SELECT inventory_id, location_id, ingredient_id, snapshot_date, quantity_on_hand, quantity_reserved, reorder_point,
+       reorder_quantity, last_restock_date, expiration_date,
+       (quantity_on_hand - quantity_reserved)::INT AS quantity_available,
+       (expiration_date - DATE '2026-01-01')::INT AS days_until_expiration,
+       (DATE '2026-01-01' - last_restock_date)::INT AS days_since_restock,
+       quantity_on_hand <= reorder_point AS needs_reorder,
+       CASE WHEN quantity_on_hand = 0 THEN 'Out of Stock' WHEN quantity_on_hand <= reorder_point THEN 'Low Stock'
+            WHEN quantity_on_hand <= 2 * reorder_point THEN 'Adequate' ELSE 'Well Stocked' END AS stock_status
+FROM cur
+"""

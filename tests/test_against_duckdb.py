@@ -15,6 +15,11 @@ from tavola.plans import quality as pq
 STATEMENTS = {
     "int_customers": enriched.INT_CUSTOMERS_SQL,
     "int_orders": enriched.INT_ORDERS_SQL,
+    "int_employees": enriched.INT_EMPLOYEES_SQL,
+    "int_menu_items": enriched.INT_MENU_ITEMS_SQL,
+    "int_ingredients": enriched.INT_INGREDIENTS_SQL,
+    "int_suppliers": enriched.INT_SUPPLIERS_SQL,
+    "int_inventory": enriched.INT_INVENTORY_SQL,
     "dim_time": dimensions.DIM_TIME_SQL,
     "dim_date": dimensions.DIM_DATE_SQL,
     "dim_payment_method": dimensions.DIM_PAYMENT_METHOD_SQL,
