@@ -116,9 +116,11 @@ def add_ntiles(df: DataFrame, key: str, measures: dict, tiles: int) -> DataFrame
     return df.join(scores, key)
 
 
-def rank_desc_lookup(df: DataFrame, value: str, name: str) -> DataFrame:
+def rank_desc_lookup(df: DataFrame, value: str, name: str, count: str | None = None) -> DataFrame:
     """Per distinct ``value``: ``1 +`` the number of rows with a greater value (NULLs rank last).
 
+    With ``count`` set, the number of rows holding the value is returned too.
+
     Counts per distinct value are aggregated first (map-side combined, so a
     hot value is cheap), then a running total over the distinct values,
     computed without a global window, gives each value's rank.
@@ -126,7 +128,8 @@ def rank_desc_lookup(df: DataFrame, value: str, name: str) -> DataFrame:
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     positioned = with_global_position(per_value, [F.col(value).desc_nulls_last()], name="_vpos")
     ranked = _running_before(positioned, "_vpos", "_cnt", "_greater")
-    return ranked.select(F.col(value), (F.col("_greater") + 1).cast("int").alias(name))
+    extra = [F.col("_cnt").alias(count)] if count else []
+    return ranked.select(F.col(value), (F.col("_greater") + 1).cast("int").alias(name), *extra)
 
 
 def count_below_lookup(df: DataFrame, value: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tavola.functions.calc import mean, pct, ratio
 from tavola.operators.current import latest_per_key
 from tavola.operators.materialize import materialize
-from tavola.operators.ranking import count_below_lookup, exact_percentiles, rank_desc_lookup
+from tavola.operators.ranking import exact_percentiles, rank_desc_lookup
 from tavola.plans.dimensions import UNKNOWN
 
 
@@ -353,15 +353,12 @@ def customer_percentiles(activity: DataFrame) -> DataFrame:
     distinct value computed from them independently and joined back.
     """
     base = materialize(activity.select("customer_id", "total_spend", "total_orders"))
-    spend_rank = rank_desc_lookup(base, "total_spend", "spend_rank")
+    spend_rank = rank_desc_lookup(base, "total_spend", "spend_rank", count="_same")
     orders_rank = rank_desc_lookup(base, "total_orders", "orders_rank")
-    below = count_below_lookup(base, "total_spend", "_below")
     n = base.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = (
-        base.join(spend_rank, "total_spend", "left")
-        .join(orders_rank, "total_orders", "left")
-        .join(below, "total_spend", "left")
-    )
+    ranked = base.join(spend_rank, "total_spend", "left").join(orders_rank, "total_orders", "left")
+    # Customers with a smaller spend: all others minus those with a greater or equal spend.
+    below = F.col("_n") - (F.col("spend_rank") - 1) - F.col("_same")
     return ranked.crossJoin(F.broadcast(n)).select(
         "customer_id",
         "total_spend",
@@ -369,7 +366,7 @@ def customer_percentiles(activity: DataFrame) -> DataFrame:
         "spend_rank",
         "orders_rank",
         F.when(F.col("_n") == 1, F.lit(0).cast("decimal(12,2)"))
-        .otherwise(pct(F.coalesce(F.col("_below"), F.lit(0)), F.col("_n") - 1))
+        .otherwise(pct(below, F.col("_n") - 1))
         .alias("spend_percentile"),
     )
 

@@ -138,3 +138,33 @@ def test_reconciliation_gaps_are_exactly_the_undated_orders_and_unknown_items(sp
     ).collect()[0][0]
     assert checks["item_revenue"]["right_value"] - checks["item_revenue"]["left_value"] == unknown_items
     assert checks["daily_orders"]["passed"] == (undated == 0)
+
+
+def _ntile(n, tiles):
+    q, r = divmod(n, tiles)
+    out = []
+    for t in range(tiles):
+        out += [t + 1] * (q + (1 if t < r else 0))
+    return out
+
+
+def test_rfm_scores_and_percentiles_match_brute_force(spark, data_dir):
+    from decimal import ROUND_HALF_UP
+
+    from tavola.plans import reports
+
+    w = Warehouse(spark, data_dir)
+    activity = w.fct_customer_activity.collect()
+    n = len(activity)
+    tiles = _ntile(n, 5)
+    for measure, score in (("last_order_date", "recency_score"), ("total_orders", "frequency_score"),
+                           ("total_spend", "monetary_score")):
+        ordered = sorted(activity, key=lambda r: ((r[measure] is not None, r[measure]), r["customer_id"]))
+        assert [r[score] for r in ordered] == tiles
+    rows = reports.customer_percentiles(w.fct_customer_activity).collect()
+    spend = [r["total_spend"] for r in rows]
+    for r in rows:
+        below = sum(1 for s in spend if s < r["total_spend"])
+        expected = (Decimal(below) * 100 / Decimal(len(rows) - 1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert r["spend_rank"] == 1 + sum(1 for s in spend if s > r["total_spend"])
+        assert r["spend_percentile"] == expected
