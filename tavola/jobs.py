@@ -330,17 +330,21 @@ def refresh_warehouse(spark, tables_dir):
 def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool = True) -> DataFrame:
     """The scheduled run: write every enriched table, dimension, fact and report, then grade quality.
 
-    Tables go to ``<target_dir>/<layer>/<model>``; quality results and the run
-    summary are appended to ``<target_dir>/quality``. Raises
+    Tables go to ``<target_dir>/<layer>/<model>`` (reports are also published
+    as named views in the session); quality results and the run summary are
+    appended to ``<target_dir>/quality``. Raises
     ``QualityGateFailed`` when a check failed and ``fail_on_failed`` is set.
     """
-    from tavola.sources.sinks import write_table
+    from tavola.sources.sinks import publish_view, write_table
 
     w = warehouse(spark, tables_dir, stored=True)
     for layer, names in MODELS.items():
         for name in names:
             part = PARTITIONS.get(name)
-            write_table(model(w, name), f"{target_dir}/{layer}/{name}", partition_by=[part] if part else ())
+            path = f"{target_dir}/{layer}/{name}"
+            write_table(model(w, name), path, partition_by=[part] if part else ())
+            if layer == "report":
+                publish_view(spark.read.parquet(path), name)
     results = dq.quality_run(w, w.raw("dq_thresholds"))
     stored = f"{target_dir}/quality/results"
     write_table(results, stored, mode="append")

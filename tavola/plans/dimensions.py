@@ -165,8 +165,8 @@ DIM_EMPLOYEE_COLUMNS = [
 ]
 
 
-def dim_employee(employees: DataFrame, as_of=None) -> DataFrame:
-    """Employee dimension with rate band and tenure, plus an unknown member."""
+def dim_employee(employees: DataFrame, as_of=None, rate_bands=RATE_BANDS) -> DataFrame:
+    """Employee dimension with rate band and tenure, plus an unknown member (bands are a parameter)."""
     dim = _stamp(
         employees.select(
             md5_key("employee_id").alias("employee_key"),
@@ -175,7 +175,7 @@ def dim_employee(employees: DataFrame, as_of=None) -> DataFrame:
             "job_title",
             "location_id",
             "hourly_rate",
-            band("hourly_rate", *RATE_BANDS).alias("rate_band"),
+            band("hourly_rate", *rate_bands).alias("rate_band"),
             F.floor(F.col("tenure_days") / 30).cast("int").alias("tenure_months"),
             "is_manager",
         ),
@@ -210,8 +210,8 @@ def region_of(state) -> F.Column:
     return expr.otherwise("Other")
 
 
-def dim_location(locations: DataFrame, as_of=None) -> DataFrame:
-    """Location dimension with region and capacity tier, plus an unknown member."""
+def dim_location(locations: DataFrame, as_of=None, capacity_tiers=CAPACITY_TIERS) -> DataFrame:
+    """Location dimension with region and capacity tier, plus an unknown member (tiers are a parameter)."""
     dim = _stamp(
         locations.select(
             md5_key("location_id").alias("location_key"),
@@ -221,7 +221,7 @@ def dim_location(locations: DataFrame, as_of=None) -> DataFrame:
             "state",
             region_of("state").alias("region"),
             "seating_capacity",
-            band("seating_capacity", *CAPACITY_TIERS).alias("capacity_tier"),
+            band("seating_capacity", *capacity_tiers).alias("capacity_tier"),
             "has_drive_thru",
         ),
         as_of,

@@ -222,13 +222,15 @@ PRICE_TIERS = ((5, 8, 12), ("Budget", "Standard", "Premium", "Gourmet"))
 CALORIE_CATEGORIES = ((300, 500, 700), ("Light", "Moderate", "Hearty", "Indulgent"))
 
 
-def enrich_menu_items(stg: DataFrame, as_of=None, lineage: bool = False) -> DataFrame:
-    """Menu items with days on the menu, a price tier and a calorie category."""
+def enrich_menu_items(
+    stg: DataFrame, as_of=None, lineage: bool = False, price_tiers=PRICE_TIERS, calorie_categories=CALORIE_CATEGORIES
+) -> DataFrame:
+    """Menu items with days on the menu, a price tier and a calorie category (bands are parameters)."""
     out = stg.withColumns(
         {
             "days_on_menu": days_between("introduced_date", _as_of(as_of)),
-            "price_tier": band("base_price", *PRICE_TIERS),
-            "calorie_category": band("calories", *CALORIE_CATEGORIES),
+            "price_tier": band("base_price", *price_tiers),
+            "calorie_category": band("calories", *calorie_categories),
         }
     )
     return out.select(*INT_MENU_ITEMS_COLUMNS, *(LINEAGE if lineage else []))
@@ -262,9 +264,9 @@ INT_INGREDIENTS_COLUMNS = [
 COST_TIERS = ((0.50, 2, 5), ("Low Cost", "Medium Cost", "High Cost", "Premium"))
 
 
-def enrich_ingredients(stg: DataFrame, lineage: bool = False) -> DataFrame:
-    """Ingredients with a cost tier."""
-    out = stg.withColumn("cost_tier", band("cost_per_unit", *COST_TIERS))
+def enrich_ingredients(stg: DataFrame, lineage: bool = False, cost_tiers=COST_TIERS) -> DataFrame:
+    """Ingredients with a cost tier (the bands are a parameter)."""
+    out = stg.withColumn("cost_tier", band("cost_per_unit", *cost_tiers))
     return out.select(*INT_INGREDIENTS_COLUMNS, *(LINEAGE if lineage else []))
 
 
