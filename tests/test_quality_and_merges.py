@@ -141,3 +141,27 @@ def test_conform_and_append_matches_headers(spark, tmp_folder):
     out = csv_exports.conform_and_append(spark, path, ["a", "b", "c"], dt.datetime(2026, 1, 1))
     assert out.columns == ["a", "b", "c", "_loaded_at", "_source_file"]
     assert sorted((r["a"], r["b"], r["c"]) for r in out.collect()) == [(" 2 ", None, None), ("1", None, None)]
+
+
+def test_stored_upsert_and_window_replace_touch_only_their_partitions(spark, tmp_folder):
+    from tavola.plans import maintenance
+
+    d = dt.date
+    path = os.path.join(tmp_folder, "snap")
+    schema = "loc string, ing string, day date, qty int"
+    first = spark.createDataFrame([("L", "G", d(2025, 1, 1), 1), ("L", "G", d(2025, 1, 2), 2)], schema)
+    maintenance.upsert_partitions(spark, path, first, ["loc", "ing", "day"], "day")
+    batch = spark.createDataFrame([("L", "G", d(2025, 1, 2), 20), ("L", "H", d(2025, 1, 3), 3)], schema)
+    maintenance.upsert_partitions(spark, path, batch, ["loc", "ing", "day"], "day")
+    maintenance.upsert_partitions(spark, path, batch, ["loc", "ing", "day"], "day")
+    got = sorted((r["ing"], r["day"], r["qty"]) for r in spark.read.parquet(path).collect())
+    assert got == [("G", d(2025, 1, 1), 1), ("G", d(2025, 1, 2), 20), ("H", d(2025, 1, 3), 3)]
+
+    orders = os.path.join(tmp_folder, "orders")
+    oschema = "id string, day date, v int"
+    base = spark.createDataFrame([("a", d(2025, 5, 30), 1), ("b", d(2025, 6, 2), 2), ("c", d(2025, 6, 20), 3)], oschema)
+    maintenance.replace_window_partitions(spark, orders, base, "day", d(2020, 1, 1), d(2030, 1, 1))
+    new = spark.createDataFrame([("b", d(2025, 6, 3), 20), ("z", d(2025, 7, 1), 9)], oschema)
+    maintenance.replace_window_partitions(spark, orders, new, "day", d(2025, 6, 1), d(2025, 7, 1))
+    got = sorted((r["id"], r["v"]) for r in spark.read.parquet(orders).collect())
+    assert got == [("a", 1), ("b", 20)]
