@@ -311,7 +311,7 @@ def model(w: Warehouse, name: str) -> DataFrame:
 
 
 def refresh_warehouse(spark, tables_dir):
-    """Every model of a full run with its row count, and the run's quality verdict.
+    """Every model of a full run with its row count, and the outcome of its quality run.
 
     Shared facts are stored once by the warehouse, so each model's count is a
     small job over stored inputs; the report is one row per model.
@@ -322,9 +322,9 @@ def refresh_warehouse(spark, tables_dir):
         for name in names:
             rows.append((name, layer, model(w, name).count()))
     checks = dq.quality_run(w, w.raw("dq_thresholds"))
-    verdict = q.run_summary(checks).select("overall_status", "checks_failed")
+    outcome = q.run_summary(checks).select("overall_status", "checks_failed")
     counts = spark.createDataFrame(rows, "model string, layer string, row_count bigint")
-    return counts.crossJoin(F.broadcast(verdict))
+    return counts.crossJoin(F.broadcast(outcome))
 
 
 def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool = True) -> DataFrame:

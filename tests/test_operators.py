@@ -16,7 +16,7 @@ from tavola.operators.ranking import (
 
 
 def sql_ntile(n, tiles):
-    """Reference NTILE: sizes as equal as possible, earlier tiles one larger."""
+    """Plain NTILE: sizes as equal as possible, earlier tiles one larger."""
     q, r = divmod(n, tiles)
     out = []
     for t in range(tiles):
