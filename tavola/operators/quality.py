@@ -275,9 +275,9 @@ def latest_issues(results: DataFrame, statuses=DEFAULT_ISSUE_STATUSES) -> DataFr
     issues = latest_run_results(results).filter(F.col("status").isin(*statuses))
     order = Window.orderBy(
         F.col("failure_percentage").desc_nulls_last(),
-        F.col("layer").asc(),
-        F.col("table_name").asc(),
-        F.col("result_id").asc(),
+        F.col("layer").asc_nulls_last(),
+        F.col("table_name").asc_nulls_last(),
+        F.col("result_id").asc_nulls_last(),
     )
     return issues.select(
         "result_id", "check_category", "check_name", "layer", "table_name", "column_name", "status",
@@ -364,8 +364,8 @@ LATEST_ISSUES_SQL = """
 WITH latest AS (SELECT run_id FROM dq_results ORDER BY run_timestamp DESC, run_id DESC LIMIT 1)
 SELECT result_id, check_category, check_name, layer, table_name, column_name, status, records_checked,
        records_failed, failure_percentage,
-       row_number() OVER (ORDER BY failure_percentage DESC NULLS LAST, layer NULLS FIRST,
-                                   table_name NULLS FIRST, result_id)::INT AS issue_rank
+       row_number() OVER (ORDER BY failure_percentage DESC NULLS LAST, layer NULLS LAST,
+                                   table_name NULLS LAST, result_id NULLS LAST)::INT AS issue_rank
 FROM dq_results
 WHERE run_id IN (SELECT run_id FROM latest) AND status IN ('FAILED', 'WARNING', 'ERROR')
 """

@@ -88,7 +88,7 @@ def add_ntiles(df: DataFrame, key: str, measures: dict, tiles: int) -> DataFrame
     """Add one exact ``ntile(tiles)`` column per measure, each over all rows ordered by (measure, key).
 
     ``measures`` maps an output name to a numeric or date column, ordered
-    ascending with NULLs first. The measures are stacked into one narrow
+    ascending with NULLs last. The measures are stacked into one narrow
     (measure, value, key) table so a single range-partitioned pass numbers
     all of them; a table with one row per measure gives each measure's start
     and size. ``df`` should be materialised, as it is read once per measure.
@@ -103,7 +103,7 @@ def add_ntiles(df: DataFrame, key: str, measures: dict, tiles: int) -> DataFrame
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
     positioned = with_global_position(
-        stacked, [F.col("_m").asc(), F.col("_v").asc_nulls_first(), F.col(key).asc()], name="_p"
+        stacked, [F.col("_m").asc(), F.col("_v").asc_nulls_last(), F.col(key).asc()], name="_p"
     )
     bounds = positioned.groupBy("_m").agg(F.min("_p").alias("_start"), F.count(F.lit(1)).alias("_n"))
     # One row per measure.

@@ -87,3 +87,11 @@ def test_exact_percentiles_match_linear_interpolation(spark):
         vals = sorted(float(v) for gg, _, v in rows if gg == g)
         for name, p in (("p25", 0.25), ("p50", 0.5)):
             assert float(got[g][name]) == pytest.approx(np.percentile(vals, p * 100), abs=1e-9)
+
+
+def test_ntiles_sort_nulls_last(spark):
+    rows = [(f"C{i}", None if i % 4 == 0 else i % 3) for i in range(13)]
+    df = spark.createDataFrame(rows, "customer_id string, v int")
+    got = {r["customer_id"]: r["t"] for r in add_ntiles(df, "customer_id", {"t": "v"}, 5).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
+    assert got == {r[0]: t for r, t in zip(ordered, sql_ntile(len(rows), 5))}

@@ -159,7 +159,7 @@ def test_rfm_scores_and_percentiles_match_brute_force(spark, data_dir):
     tiles = _ntile(n, 5)
     for measure, score in (("last_order_date", "recency_score"), ("total_orders", "frequency_score"),
                            ("total_spend", "monetary_score")):
-        ordered = sorted(activity, key=lambda r: ((r[measure] is not None, r[measure]), r["customer_id"]))
+        ordered = sorted(activity, key=lambda r: ((r[measure] is None, r[measure]), r["customer_id"]))
         assert [r[score] for r in ordered] == tiles
     rows = reports.customer_percentiles(w.fct_customer_activity).collect()
     spend = [r["total_spend"] for r in rows]
