@@ -14,8 +14,10 @@ micro-batch with ``foreachBatch``:
   and line files arrive on one unioned stream; each batch records the new
   versions, works out which order dates they touch (including the date an
   order had before it was re-sent) and rebuilds only those date partitions
-  of the daily table. Late rows, weeks after their date, simply touch an old
-  partition again.
+  of the daily table from the current versions of the orders and lines that
+  can affect them (found by semi-joins on small key sets, so a batch never
+  re-aggregates the whole history). Late rows, weeks after their date,
+  simply touch an old partition again.
 """
 
 from __future__ import annotations
@@ -159,16 +161,6 @@ _ORDER_FIELDS = [
 _LINE_FIELDS = ["order_item_id", "order_id", "quantity", "_loaded_at", "_source_file"]
 
 
-def _current_orders(spark: SparkSession, state: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
-    return latest_per_key(versions, ["order_id"])
-
-
-def _current_lines(spark: SparkSession, state: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS)
-    return latest_per_key(versions, ["order_item_id"]).filter(F.col("order_id").isNotNull())
-
-
 def start_daily_sales(
     spark: SparkSession,
     orders_dir: str,
@@ -186,15 +178,21 @@ def start_daily_sales(
         lines = batch.filter(F.col("kind") == "line").select(F.from_json("row", _LINE_JSON).alias("r")).select("r.*")
         orders.write.mode("overwrite").parquet(os.path.join(state, "order_versions", f"batch={batch_id}"))
         lines.write.mode("overwrite").parquet(os.path.join(state, "line_versions", f"batch={batch_id}"))
-        all_orders = spark_.read.parquet(os.path.join(state, "order_versions"))
+        order_log = spark_.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
+        line_log = spark_.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS)
         touched_ids = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
         # Every date any version of a touched order carries: the new date and the one it replaces.
         touched_dates = (
-            all_orders.join(touched_ids, "order_id", "left_semi").select("order_date").filter(F.col("order_date").isNotNull()).distinct()
+            order_log.join(touched_ids, "order_id", "left_semi").select("order_date").filter(F.col("order_date").isNotNull()).distinct()
         )
-        current = _current_orders(spark_, state)
+        # Current versions only for orders that ever carried a touched date (dates are a bounded calendar).
+        candidates = order_log.join(F.broadcast(touched_dates), "order_date", "left_semi").select("order_id").distinct()
+        current = latest_per_key(order_log.join(candidates, "order_id", "left_semi"), ["order_id"])
         in_scope = current.join(F.broadcast(touched_dates), "order_date", "left_semi")
-        daily = daily_from_current(in_scope, _current_lines(spark_, state))
+        # Current versions only for lines that ever pointed at one of those orders.
+        line_ids = line_log.join(in_scope.select("order_id"), "order_id", "left_semi").select("order_item_id").distinct()
+        current_lines = latest_per_key(line_log.join(line_ids, "order_item_id", "left_semi"), ["order_item_id"])
+        daily = daily_from_current(in_scope, current_lines.filter(F.col("order_id").isNotNull()))
         # Dates that lost their last completed order become empty partitions.
         keep = touched_dates.join(daily.select("order_date").distinct(), "order_date", "left_anti")
         empty = keep.select(
