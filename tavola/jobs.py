@@ -24,7 +24,6 @@ from tavola.session import apply_defaults
 
 _OPEN: dict[tuple[int, str, bool], Warehouse] = {}
 
-
 def warehouse(spark: SparkSession, tables_dir: str, stored: bool = False) -> Warehouse:
     """The shared ``Warehouse`` of this session and folder.
 
@@ -48,29 +47,102 @@ def close(spark: SparkSession, tables_dir: str | None = None) -> None:
 
 # --------------------------------------------------------------------------- enriched
 
-def int_customers(spark, tables_dir): return warehouse(spark, tables_dir).int_customers
-def int_employees(spark, tables_dir): return warehouse(spark, tables_dir).int_employees
-def int_locations(spark, tables_dir): return warehouse(spark, tables_dir).int_locations
-def int_menu_items(spark, tables_dir): return warehouse(spark, tables_dir).int_menu_items
-def int_ingredients(spark, tables_dir): return warehouse(spark, tables_dir).int_ingredients
-def int_menu_item_ingredients(spark, tables_dir): return warehouse(spark, tables_dir).int_menu_item_ingredients
-def int_order_items(spark, tables_dir): return warehouse(spark, tables_dir).int_order_items
-def int_orders(spark, tables_dir): return warehouse(spark, tables_dir).int_orders
-def int_suppliers(spark, tables_dir): return warehouse(spark, tables_dir).int_suppliers
-def int_inventory(spark, tables_dir): return warehouse(spark, tables_dir).int_inventory
+def int_customers(spark, tables_dir):
+    """Current customers, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_customers
+
+
+def int_employees(spark, tables_dir):
+    """Current employees, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_employees
+
+
+def int_locations(spark, tables_dir):
+    """Current locations, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_locations
+
+
+def int_menu_items(spark, tables_dir):
+    """Current menu items, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_menu_items
+
+
+def int_ingredients(spark, tables_dir):
+    """Current ingredients, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_ingredients
+
+
+def int_menu_item_ingredients(spark, tables_dir):
+    """Current menu item ingredients, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_menu_item_ingredients
+
+
+def int_order_items(spark, tables_dir):
+    """Current order items, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_order_items
+
+
+def int_orders(spark, tables_dir):
+    """Current orders, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_orders
+
+
+def int_suppliers(spark, tables_dir):
+    """Current suppliers, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_suppliers
+
+
+def int_inventory(spark, tables_dir):
+    """Current inventory, cleaned and enriched."""
+    return warehouse(spark, tables_dir).int_inventory
+
 
 
 # --------------------------------------------------------------------------- dimensions
 
-def dim_date(spark, tables_dir): return warehouse(spark, tables_dir).dim_date
-def dim_time(spark, tables_dir): return warehouse(spark, tables_dir).dim_time
-def dim_customer(spark, tables_dir): return warehouse(spark, tables_dir).dim_customer
-def dim_employee(spark, tables_dir): return warehouse(spark, tables_dir).dim_employee
-def dim_location(spark, tables_dir): return warehouse(spark, tables_dir).dim_location
-def dim_menu_item(spark, tables_dir): return warehouse(spark, tables_dir).dim_menu_item
-def dim_ingredient(spark, tables_dir): return warehouse(spark, tables_dir).dim_ingredient
-def dim_payment_method(spark, tables_dir): return warehouse(spark, tables_dir).dim_payment_method
-def dim_order_type(spark, tables_dir): return warehouse(spark, tables_dir).dim_order_type
+def dim_date(spark, tables_dir):
+    """The date dimension."""
+    return warehouse(spark, tables_dir).dim_date
+
+
+def dim_time(spark, tables_dir):
+    """The time dimension."""
+    return warehouse(spark, tables_dir).dim_time
+
+
+def dim_customer(spark, tables_dir):
+    """The customer dimension."""
+    return warehouse(spark, tables_dir).dim_customer
+
+
+def dim_employee(spark, tables_dir):
+    """The employee dimension."""
+    return warehouse(spark, tables_dir).dim_employee
+
+
+def dim_location(spark, tables_dir):
+    """The location dimension."""
+    return warehouse(spark, tables_dir).dim_location
+
+
+def dim_menu_item(spark, tables_dir):
+    """The menu item dimension."""
+    return warehouse(spark, tables_dir).dim_menu_item
+
+
+def dim_ingredient(spark, tables_dir):
+    """The ingredient dimension."""
+    return warehouse(spark, tables_dir).dim_ingredient
+
+
+def dim_payment_method(spark, tables_dir):
+    """The payment method dimension."""
+    return warehouse(spark, tables_dir).dim_payment_method
+
+
+def dim_order_type(spark, tables_dir):
+    """The order type dimension."""
+    return warehouse(spark, tables_dir).dim_order_type
 
 
 def dim_date_gaps(spark, tables_dir):
@@ -98,14 +170,45 @@ def dim_order_type_gaps(spark, tables_dir):
 
 # --------------------------------------------------------------------------- facts
 
-def fct_sales(spark, tables_dir): return warehouse(spark, tables_dir).fct_sales
-def fct_sales_line_item(spark, tables_dir): return warehouse(spark, tables_dir).fct_sales_line_item
-def fct_daily_summary(spark, tables_dir): return warehouse(spark, tables_dir).fct_daily_summary
-def fct_inventory_snapshot(spark, tables_dir): return warehouse(spark, tables_dir).fct_inventory_snapshot
-def fct_customer_activity(spark, tables_dir): return warehouse(spark, tables_dir).fct_customer_activity
-def fct_customer_engagement(spark, tables_dir): return warehouse(spark, tables_dir).fct_customer_engagement
-def fct_menu_item_performance(spark, tables_dir): return warehouse(spark, tables_dir).fct_menu_item_performance
-def fct_menu_item_reach(spark, tables_dir): return warehouse(spark, tables_dir).fct_menu_item_reach
+def fct_sales(spark, tables_dir):
+    """The sales fact."""
+    return warehouse(spark, tables_dir).fct_sales
+
+
+def fct_sales_line_item(spark, tables_dir):
+    """The sales line item fact."""
+    return warehouse(spark, tables_dir).fct_sales_line_item
+
+
+def fct_daily_summary(spark, tables_dir):
+    """The daily summary fact."""
+    return warehouse(spark, tables_dir).fct_daily_summary
+
+
+def fct_inventory_snapshot(spark, tables_dir):
+    """The inventory snapshot fact."""
+    return warehouse(spark, tables_dir).fct_inventory_snapshot
+
+
+def fct_customer_activity(spark, tables_dir):
+    """The customer activity fact."""
+    return warehouse(spark, tables_dir).fct_customer_activity
+
+
+def fct_customer_engagement(spark, tables_dir):
+    """The customer engagement fact."""
+    return warehouse(spark, tables_dir).fct_customer_engagement
+
+
+def fct_menu_item_performance(spark, tables_dir):
+    """The menu item performance fact."""
+    return warehouse(spark, tables_dir).fct_menu_item_performance
+
+
+def fct_menu_item_reach(spark, tables_dir):
+    """The menu item reach fact."""
+    return warehouse(spark, tables_dir).fct_menu_item_reach
+
 
 
 # --------------------------------------------------------------------------- reports
@@ -201,7 +304,6 @@ def dq_run_summary(spark, tables_dir):
         "run_id", "run_timestamp", "total_checks", "checks_passed", "checks_warned", "checks_failed", "overall_status"
     )
 
-
 def dq_run_history(spark, tables_dir, n: int = 10):
     """The most recent quality runs with pass rate."""
     return q.run_history(_results(spark, tables_dir), n)
@@ -218,7 +320,6 @@ def dq_pass_rates(spark, tables_dir, by: str = "check_category"):
         by, "total_checks", "passed", "warned", "failed", "pass_rate"
     )
 
-
 def dq_recurring_issues(spark, tables_dir, as_of=None, days: int = 7):
     """Tables whose checks of a category warned or failed in the last days."""
     return q.recurring_issues(_results(spark, tables_dir), as_of, days)
@@ -305,7 +406,6 @@ PARTITIONS = {"fct_sales": "date_key", "fct_sales_line_item": "date_key", "fct_i
 class QualityGateFailed(RuntimeError):
     """A scheduled run finished with at least one FAILED quality check."""
 
-
 def model(w: Warehouse, name: str) -> DataFrame:
     return w.report(name) if name.startswith("rpt_") else getattr(w, name)
 
