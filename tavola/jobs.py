@@ -265,6 +265,7 @@ rpt_estimated_ingredient_usage = _report("rpt_estimated_ingredient_usage")
 rpt_ingredient_usage_by_item = _report("rpt_ingredient_usage_by_item")
 rpt_ingredient_daily_usage = _report("rpt_ingredient_daily_usage")
 rpt_supplier_spend = _report("rpt_supplier_spend")
+rpt_order_status_mix = _report("rpt_order_status_mix")
 
 
 # --------------------------------------------------------------------------- quality

@@ -1072,3 +1072,28 @@ WINDOW w AS (PARTITION BY d.location_id ORDER BY d.order_date)
 
 
 DAILY_SALES_SUMMARY_SQL = _daily_sales_summary_sql()
+
+
+# =========================================================================== order outcomes
+
+ORDER_OUTCOMES = ("Completed", "Cancelled", "Refunded", "Pending")
+
+
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Per location and month of the order date: orders by status and the cancelled and refunded shares.
+
+    The sales facts keep only completed orders; this report shows what the
+    rest of the orders became. Orders without a date are left out.
+    """
+    dated = orders.filter(F.col("order_date").isNotNull()).withColumn("month", F.trunc("order_date", "month"))
+    s = F.col("order_status")
+    per = dated.groupBy("location_id", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+        *[_count_if(s == v).alias(f"{v.lower()}_orders") for v in ORDER_OUTCOMES],
+        _count_if(s.isNull() | ~s.isin(*ORDER_OUTCOMES)).alias("other_orders"),
+    )
+    return per.select(
+        "location_id", "month", "total_orders", *[f"{v.lower()}_orders" for v in ORDER_OUTCOMES], "other_orders",
+        pct("cancelled_orders", "total_orders").alias("cancelled_pct"),
+        pct("refunded_orders", "total_orders").alias("refunded_pct"),
+    )

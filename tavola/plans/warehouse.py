@@ -285,6 +285,7 @@ class Warehouse:
             "rpt_ingredient_daily_usage": lambda: rpt.ingredient_daily_usage(
                 self.sales_lines, self.int_menu_item_ingredients
             ),
+            "rpt_order_status_mix": lambda: rpt.order_status_mix(self.int_orders),
             "rpt_supplier_spend": lambda: rpt.supplier_spend(
                 self.int_suppliers, self.int_ingredients, self.int_menu_item_ingredients, self.sales_lines
             ),
@@ -307,4 +308,5 @@ class Warehouse:
         "rpt_inventory_value_by_category", "rpt_supplier_inventory_value",
         "rpt_ingredient_cost_breakdown", "rpt_estimated_ingredient_usage",
         "rpt_ingredient_usage_by_item", "rpt_ingredient_daily_usage", "rpt_supplier_spend",
+        "rpt_order_status_mix",
     )

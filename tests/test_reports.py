@@ -84,3 +84,18 @@ def test_supplier_spend_from_units_and_recipes(w):
         w.int_suppliers, w.int_ingredients, w.int_menu_item_ingredients, w.sales_lines).collect()}
     for sup, row in got.items():
         assert row["estimated_spend"] == q2(spend.get(sup, Decimal(0)))
+
+
+def test_order_status_mix_counts_every_dated_order(w):
+    orders = w.int_orders.toPandas()
+    dated = orders[orders.order_date.notna()]
+    got = {(r["location_id"], r["month"]): r for r in reports.order_status_mix(w.int_orders).collect()}
+    assert sum(r["total_orders"] for r in got.values()) == len(dated)
+    for (loc, month), r in got.items():
+        part = dated[(dated.location_id.isna() if loc is None else dated.location_id == loc)
+                     & dated.order_date.map(lambda d: d.replace(day=1) == month)]
+        assert r["total_orders"] == len(part)
+        assert r["cancelled_orders"] == int((part.order_status == "Cancelled").sum())
+        parts = sum(r[c] for c in ("completed_orders", "cancelled_orders", "refunded_orders", "pending_orders", "other_orders"))
+        assert parts == r["total_orders"]
+        assert r["cancelled_pct"] == q2(Decimal(r["cancelled_orders"] * 100) / r["total_orders"])
