@@ -91,7 +91,8 @@ def exact_duplicates(
             "_id", "_carry", "_fp", "_bytes", F.unhex(F.sha2("_text", 256)).alias("_sha"), F.monotonically_increasing_id().alias("_row")
         )
     )
-    same_print = rows.groupBy("_fp", "_bytes").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    # Stored, so that Spark can split or broadcast the joins with them when a group is large.
+    same_print = materialize(rows.groupBy("_fp", "_bytes").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"))
     raw = F.col("_text").cast("binary")
     chunks = (
         keyed.join(same_print, ["_fp", "_bytes"])
@@ -111,7 +112,8 @@ def exact_duplicates(
         variant = F.when(F.col("_differs"), F.col("_sha"))
     rows = rows.withColumn("_variant", F.coalesce(variant, F.lit(b"")))
     key = ["_fp", "_bytes", "_variant"]
-    groups = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("_id", "_row")).alias("_keep")).filter("_n > 1")
+    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("_id", "_row")).alias("_keep"))
+    groups = materialize(sizes.filter("_n > 1"))
     return rows.join(groups, key, "left").select(
         F.col("_id").alias(doc_id),
         F.when(F.col("_n").isNull(), F.col("_id")).otherwise(F.col("_keep._id")).alias("keep_id"),

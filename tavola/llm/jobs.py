@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, exact_dedup, packing, simhash
+from tavola.llm import bpe, exact_dedup, language_id, language_model, packing, simhash
 from tavola.operators.materialize import materialize
 
 
@@ -49,3 +49,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), vocabulary or _vocabulary())
     stored = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack(stored)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, from profiles learned on two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id as string)) % 3 = 1"))
+    profiles = language_id.learn_profiles(docs.filter("held_out is distinct from true"))
+    found = language_id.identify(docs.select("doc_id", "text", "held_out"), profiles)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a word-pair model of six sevenths of them."""
+    train = F.expr("crc32(cast(doc_id as string)) % 7 <> 2")
+    return language_model.score_documents(_table(spark, tables_dir, "documents"), train)
