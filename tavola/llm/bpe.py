@@ -26,7 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CACHED = 600_000  # encoded pieces kept between batches
+_CACHED = 400_000  # encoded pieces kept between batches
+_SLICE = 4_000_000  # characters encoded together
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{S}{l}{n}]+|[{S}]+(?![^{S}])|[{S}]+"
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -172,7 +173,18 @@ class ByteBpe:
         return [b"".join(map(encoded.__getitem__, words)) for words in cut]
 
     def encode_batch(self, texts: Iterable[str]) -> list[bytes]:
-        """Ids of each text; special tokens within a text keep their ids.
+        """Ids of each text; special tokens within a text keep their ids."""
+        out, held, size = [], [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > _SLICE:
+                out += self._encode_slice(held)
+                held, size = [], 0
+        return out + self._encode_slice(held)
+
+    def _encode_slice(self, texts: list[str]) -> list[bytes]:
+        """Encode texts whose words are held in memory together.
 
         Texts are cut before single spaces, where a word always starts. A space
         amid other white space can lie inside a word; such texts stay whole.
