@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, exact_dedup, language_id, language_model, packing, simhash
+from tavola.llm import bpe, exact_dedup, importance, language_id, language_model, packing, pii, simhash
 from tavola.operators.materialize import materialize
 
 
@@ -63,3 +63,29 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document under a word-pair model of six sevenths of them."""
     train = F.expr("crc32(cast(doc_id as string)) % 7 <> 2")
     return language_model.score_documents(_table(spark, tables_dir, "documents"), train)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.find(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(of_kind, pii.BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def chosen_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn by their likeness to those labelled good and not toxic, as large a share as these have of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    good = labels.groupBy("doc_id").agg(((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
+    share = good.agg(F.avg(F.coalesce("good", F.lit(False)).cast("int"))).first()[0] or 0.0
+    return importance.resample(docs, importance.learn_ratios(docs, good.filter("good")), share)
