@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, exact_dedup, importance, language_id, language_model, packing, pii, simhash
+from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, simhash
 from tavola.operators.materialize import materialize
 
 
@@ -89,3 +89,8 @@ def chosen_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = labels.groupBy("doc_id").agg(((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
     share = good.agg(F.avg(F.coalesce("good", F.lit(False)).cast("int"))).first()[0] or 0.0
     return importance.resample(docs, importance.learn_ratios(docs, good.filter("good")), share)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding."""
+    return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"))
