@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, simhash
+from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, repeats, simhash
 from tavola.operators.materialize import materialize
 
 
@@ -18,7 +18,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _vocabulary() -> str:
+def default_vocabulary() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -35,8 +36,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     docs = _table(spark, tables_dir, "documents")
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary or _vocabulary())
-    return bpe.decode(encoded, vocabulary or _vocabulary()).select(
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary or default_vocabulary())
+    return bpe.decode(encoded, vocabulary or default_vocabulary()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -46,7 +47,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | Non
 
 def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Place of each piece of each document in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), vocabulary or _vocabulary())
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), vocabulary or default_vocabulary())
     stored = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack(stored)
 
@@ -94,3 +95,9 @@ def chosen_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of each embedding."""
     return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes, and a digest of the rest."""
+    kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

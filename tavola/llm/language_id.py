@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANKS = 300
@@ -76,18 +76,17 @@ def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text", rank
     return {language: np.array(grams) for language, grams in profiles.items()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", ranks: int = RANKS) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (1: every n-gram in place, 0: none known).
+def nearest(profiles: dict[str, np.ndarray], ranks: int = RANKS) -> Callable[[Column], Column]:
+    """A function from a text column to ``lang_pred`` and ``lang_score`` (1: every n-gram in place, 0: none known).
 
-    Texts that are NULL or have no letter get ``und`` and 0, as do all texts
-    when there are no profiles. Between equally near languages the first by
-    name wins.
+    Texts without a letter get ``und`` and 0, as do all texts when there are no
+    profiles. Between equally near languages the first by name wins.
     """
     names = sorted(profiles)
     sorted_grams = [(np.sort(profiles[n]), np.argsort(profiles[n])) for n in names]
 
     @F.pandas_udf("lang_pred string, lang_score double")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
+    def find(texts: pd.Series) -> pd.DataFrame:
         out = []
         for body in texts:
             grams, counts = ngram_counts(body)
@@ -101,4 +100,10 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
             out.append((best, 1 - least / (ranks * len(top)) if len(top) else 0.0))
         return pd.DataFrame(out, columns=["lang_pred", "lang_score"])
 
-    return docs.withColumn("_nearest", nearest(F.coalesce(F.col(text), F.lit("")))).select(*docs.columns, "_nearest.*")
+    return find
+
+
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+    """Add the results of ``nearest``, in place of columns of the same name; NULL texts count as empty."""
+    found = docs.withColumn("_nearest", nearest(profiles)(F.coalesce(F.col(text), F.lit(""))))
+    return found.withColumns({name: F.col("_nearest")[name] for name in ("lang_pred", "lang_score")}).drop("_nearest")

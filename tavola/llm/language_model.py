@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.ranges import block_count, cut, range_bits
 from tavola.llm.words import hashed_words, pair_hashes, text_sums
 
 BLOCK_BYTES = 16 << 20
@@ -46,12 +47,8 @@ class _Block:
 
 
 def _deal(size: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """Sorted keys cut at the borders of 2**bits ranges."""
-    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-    bounds = [0, *cuts, len(keys)]
-    for part, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-        if a < b:
-            yield part, size, keys[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes()
+    for part, at in cut(keys, bits):
+        yield part, size, keys[at].tobytes(), counts[at].astype(np.int64).tobytes()
 
 
 def _totals(requests: pd.DataFrame) -> pd.DataFrame:
@@ -81,11 +78,9 @@ def score_documents(
     history are worth. NULL texts count as empty and have the end token alone; a
     NULL condition means held out; without training rows all words are unknown.
     """
-    spark = docs.sparkSession
     body = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(train, F.lit(False)).alias("_train"))
-    size = body.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
-    bits = (blocks - 1).bit_length()
+    blocks = block_count(body, "_text", block_bytes)
+    bits = range_bits(blocks)
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
