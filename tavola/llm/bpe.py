@@ -14,6 +14,7 @@ BPE and no normaliser; their path is an argument.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import math
 import re
@@ -167,10 +168,14 @@ class ByteBpe:
         return out
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces with at most one space in front; most of them are one word of letters."""
         basic, full = _splitters()
-        cut = [[w.encode() for w in (basic if p.isascii() or max(p) < "\U00010000" else full).findall(p)] for p in pieces]
-        encoded = self.encode_words({word for words in cut for word in words})
-        return [b"".join(map(encoded.__getitem__, words)) for words in cut]
+        words = {p: p.encode() for p in pieces if p[1:].isalpha() and (p[0] == " " or p[0].isalpha())}
+        others = [p for p in pieces if p not in words]
+        cut = [[w.encode() for w in (basic if p.isascii() or max(p, default="") < "\U00010000" else full).findall(p)] for p in others]
+        encoded = self.encode_words({*words.values()}.union(*cut))
+        ids = {p: b"".join(map(encoded.__getitem__, parts)) for p, parts in zip(others, cut, strict=True)}
+        return [encoded[words[p]] if p in words else ids[p] for p in pieces]
 
     def encode_batch(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text; special tokens within a text keep their ids."""
@@ -218,7 +223,9 @@ class ByteBpe:
 @functools.lru_cache(2)
 def load(path: str) -> ByteBpe:
     """The vocabulary at ``path``, read once per Python process."""
-    return ByteBpe(path)
+    vocabulary = ByteBpe(path)
+    gc.freeze()  # its tables stay for good, so garbage collection need not look at them
+    return vocabulary
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
