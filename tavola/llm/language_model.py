@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.ranges import block_count, cut, range_bits
+from tavola.llm.ranges import block_count, cut, packed, packed_keys, range_bits, unpacked, unpacked_keys
 from tavola.llm.words import hashed_words, pair_hashes, text_sums
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 _REPLY = "block long, part int, size int, totals binary"
 
 
@@ -48,19 +48,19 @@ class _Block:
 
 def _deal(size: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[tuple[int, int, bytes, bytes]]:
     for part, at in cut(keys, bits):
-        yield part, size, keys[at].tobytes(), counts[at].astype(np.int64).tobytes()
+        yield part, size, packed_keys(keys[at]), packed(counts[at].astype(np.int64))
 
 
 def _totals(requests: pd.DataFrame) -> pd.DataFrame:
     """Corpus totals for each request, in the order of its keys."""
     out = []
     for _, rows in requests.groupby("size"):
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.int64)
+        keys = np.concatenate([*map(unpacked_keys, rows["keys"])])
+        counts = np.concatenate([*map(unpacked, rows["counts"])])
         _, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, weights=counts).astype(np.int64)[place]  # exact up to 2**53
         pieces = np.split(total, np.cumsum(rows["keys"].map(len).to_numpy() // 8)[:-1])
-        out.append(rows[["block", "part", "size"]].assign(totals=[p.tobytes() for p in pieces]))
+        out.append(rows[["block", "part", "size"]].assign(totals=[*map(packed, pieces)]))
     return pd.concat(out)
 
 
@@ -79,7 +79,7 @@ def score_documents(
     NULL condition means held out; without training rows all words are unknown.
     """
     body = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(train, F.lit(False)).alias("_train"))
-    blocks = block_count(body, "_text", block_bytes)
+    blocks, _ = block_count(body, "_text", block_bytes)
     bits = range_bits(blocks)
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,8 +90,8 @@ def score_documents(
             yield pd.DataFrame(_deal(1, hashes[kept], counts[kept], bits), columns=["part", "size", "keys", "counts"])
 
     def distinct(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = b"".join(rows["keys"]), b"".join(rows["counts"])
-        return pd.DataFrame({"words": [len(np.unique(np.frombuffer(keys, np.uint64)))], "tokens": [int(np.frombuffer(counts, np.int64).sum())]})
+        words = np.unique(np.concatenate([*map(unpacked_keys, rows["keys"])]))
+        return pd.DataFrame({"words": [len(words)], "tokens": [sum(int(unpacked(c).sum()) for c in rows["counts"])]})
 
     counted = body.select("_text", "_train").mapInPandas(count_words, "part int, size int, keys binary, counts binary")
     words, tokens = counted.groupBy("part").applyInPandas(distinct, "words long, tokens long").agg(F.sum("words"), F.sum("tokens")).first()
@@ -105,7 +105,7 @@ def score_documents(
     def walk(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         block = _Block(rows["_text"], rows["_train"])
         replies = replies.sort_values(["size", "part"])
-        seen, pair_seen = (np.frombuffer(b"".join(replies.loc[replies["size"] == size, "totals"]), np.int64) for size in (1, 2))
+        seen, pair_seen = (np.concatenate([*map(unpacked, replies.loc[replies["size"] == size, "totals"])]) for size in (1, 2))
         seen = seen[block.place]
         alone = (seen[block.word] + 1) / (tokens + words + 1)
         state = seen[block.previous]  # a start state is as frequent as the end token

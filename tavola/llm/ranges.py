@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def block_count(body: DataFrame, text: str, block_bytes: int) -> int:
-    """Blocks of about ``block_bytes`` of text, and no fewer than Spark shuffles into."""
+def block_count(body: DataFrame, text: str, block_bytes: int) -> tuple[int, int]:
+    """Blocks of about ``block_bytes`` of text, no fewer than Spark shuffles into, and the size of all text."""
     size = body.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(int(body.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
+    return max(int(body.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes)), size
 
 
 def range_bits(count: int) -> int:
@@ -28,3 +28,21 @@ def cut(keys: np.ndarray, bits: int) -> list[tuple[int, slice]]:
     inner = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
     bounds = [0, *np.searchsorted(keys, inner).tolist(), len(keys)]
     return [(part, slice(a, b)) for part, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, first bytes together, then second bytes and so on: small ones compress to almost nothing."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind)[:, 0]
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted unsigned keys as steps from one to the next."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)

@@ -19,10 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.ranges import block_count, cut, range_bits
+from tavola.llm.ranges import block_count, cut, packed, packed_keys, range_bits, unpacked, unpacked_keys
 from tavola.llm.suffixes import leading_words, shares_prefix, smaller_than_next, sort_suffixes
 
 BLOCK_BYTES = 8 << 20
+_RANGE_BYTES = 1 << 19  # text for which there is one range of hashes
 _GRAM = 32  # bytes of the short strings that are hashed
 _SLICE = 1 << 20
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 300, dtype=np.uint64) | np.uint64(1)
@@ -137,18 +138,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
     body = docs.select(F.col(doc_id).cast("long").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    blocks = block_count(body, "_text", block_bytes)
-    bits = range_bits(4 * blocks)
+    blocks, size = block_count(body, "_text", block_bytes)
+    bits = range_bits(max(blocks, size // _RANGE_BYTES))
     keyed = body.withColumn("order", F.coalesce("_id", F.lit((1 << 63) - 1))).withColumn("text_hash", F.xxhash64("_text"))
     dealt = keyed.withColumn("block", F.pmod(F.xxhash64("order", "text_hash"), F.lit(blocks))).drop("_id")
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         block = _Block(rows.drop_duplicates(["order", "text_hash"]), length)
-        sent = [(part, block.keys[at].tobytes(), block.times[at].tobytes()) for part, at in cut(block.keys, bits)]
+        sent = [(part, packed_keys(block.keys[at]), packed(block.times[at])) for part, at in cut(block.keys, bits)]
         return pd.DataFrame(sent, columns=["part", "keys", "counts"]).assign(block=rows["block"].iloc[0])
 
     def tell(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["counts"]), np.int64)
+        keys, counts = np.concatenate([*map(unpacked_keys, rows["keys"])]), np.concatenate([*map(unpacked, rows["counts"])])
         _, place = np.unique(keys, return_inverse=True)
         many = (np.bincount(place, weights=counts)[place] > 1).astype(np.uint8) + 1
         pieces = np.split(many, np.cumsum(rows["keys"].map(len).to_numpy() // 8)[:-1])
