@@ -75,7 +75,8 @@ class _Block:
         rest = short[(first + count)[:, None] + np.arange(self.length - _GRAM)] == hashes[first][:, None]
         times = np.add.reduceat((short[: len(hashes)] == hashes).astype(np.int64), first) + rest.sum(axis=1)
         kept = inside[first]
-        return at[first[kept]], count[kept], times[kept], hashes[first[kept]]
+        # Smallest hashes are small numbers; multiplied, they spread over all ranges.
+        return at[first[kept]], count[kept], times[kept], hashes[first[kept]] * _FACTORS[291]
 
     def repeated(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Runs whose hash occurs elsewhere, and for each the first equal run of the block."""
