@@ -16,17 +16,17 @@ def _col(c) -> Column:
 
 
 def ratio(num, den, places: int = 2, scale_by: int = 1, out: str | None = None) -> Column:
-    """``num / den * scale_by`` rounded half up to ``places``; NULL when ``den`` is 0 or NULL.
+    """``num / den * scale_by`` rounded half up to ``places``; NULL when ``den`` is 0 or NULL or the result doesn't fit.
 
     Operands are widened to ``decimal(24,6)`` so the quotient keeps at least
     fourteen fractional digits before the single rounding step.
     """
     n = _col(num).cast("decimal(24,6)")
     if scale_by != 1:
-        n = (n * F.lit(scale_by).cast("decimal(6,0)")).cast("decimal(24,6)")
+        n = (n * F.lit(scale_by).cast("decimal(6,0)")).try_cast("decimal(24,6)")
     d = _col(den).cast("decimal(24,6)")
     value = F.round(F.try_divide(n, d), places)
-    return value.cast(out or f"decimal(12,{places})")
+    return value.try_cast(out or f"decimal(12,{places})")
 
 
 def pct(num, den, places: int = 2, out: str | None = None) -> Column:

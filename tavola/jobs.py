@@ -10,6 +10,7 @@ built once and materialised tables (the per-customer scores) are reused.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -417,7 +418,7 @@ def refresh_warehouse(spark, tables_dir):
     Shared facts are stored once by the warehouse, so each model's count is a
     small job over stored inputs; the report is one row per model.
     """
-    w = warehouse(spark, tables_dir, stored=True)
+    w = Warehouse(apply_defaults(spark), tables_dir, stored=True)  # a new one, so that a later run sees new rows
     rows = []
     for layer, names in MODELS.items():
         for name in names:
@@ -438,7 +439,7 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
     """
     from tavola.sources.sinks import publish_view, write_table
 
-    w = warehouse(spark, tables_dir, stored=True)
+    w = Warehouse(apply_defaults(spark), tables_dir, stored=True)  # a new one, so that a later run sees new rows
     for layer, names in MODELS.items():
         for name in names:
             part = PARTITIONS.get(name)
@@ -446,12 +447,11 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
             write_table(model(w, name), path, partition_by=[part] if part else ())
             if layer == "report":
                 publish_view(spark.read.parquet(path), name)
-    results = dq.quality_run(w, w.raw("dq_thresholds"))
+    run_id = f"RUN-{uuid.uuid4().hex[:12]}"
+    results = dq.quality_run(w, w.raw("dq_thresholds"), run_id=run_id)
     stored = f"{target_dir}/quality/results"
     write_table(results, stored, mode="append")
-    summary = q.run_summary(spark.read.parquet(stored).filter(F.col("run_id").isin(
-        [r["run_id"] for r in results.select("run_id").distinct().collect()]
-    )))
+    summary = q.run_summary(spark.read.parquet(stored).filter(F.col("run_id") == run_id))
     write_table(summary, f"{target_dir}/quality/runs", mode="append")
     failed = summary.filter(F.col("overall_status") == "FAILED").limit(1).collect()
     if fail_on_failed and failed:

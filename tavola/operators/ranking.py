@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.operators.materialize import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -36,7 +38,8 @@ def with_global_position(
     set, the number of rows is added as well.
     """
     n = _partitions(df)
-    ordered = (
+    # Stored once: range borders are sampled anew whenever the rows are sorted again.
+    ordered = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -502,13 +502,13 @@ def enrich_inventory(stg: DataFrame, as_of=None, lineage: bool = False) -> DataF
     on_hand, point = F.col("quantity_on_hand"), F.col("reorder_point")
     out = stg.withColumns(
         {
-            "quantity_available": (on_hand - F.col("quantity_reserved")).cast("int"),
+            "quantity_available": (on_hand.cast("bigint") - F.col("quantity_reserved")).try_cast("int"),
             "days_until_expiration": days_between(_as_of(as_of), "expiration_date"),
             "days_since_restock": days_between("last_restock_date", _as_of(as_of)),
             "needs_reorder": on_hand <= point,
             "stock_status": F.when(on_hand == 0, "Out of Stock")
             .when(on_hand <= point, "Low Stock")
-            .when(on_hand <= point * 2, "Adequate")
+            .when(on_hand <= point.cast("bigint") * 2, "Adequate")
             .otherwise("Well Stocked"),
         }
     )

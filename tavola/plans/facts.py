@@ -212,7 +212,7 @@ def inventory_snapshot(inventory: DataFrame, locations: DataFrame, ingredients:
         "reorder_quantity",
         (F.col("quantity_on_hand") * F.col("cost_per_unit")).cast("decimal(18,2)").alias("inventory_value"),
         F.when(
-            F.col("reorder_quantity") > 0, ratio(F.col("quantity_available") * 7, "reorder_quantity")
+            F.col("reorder_quantity") > 0, ratio(F.col("quantity_available").cast("bigint") * 7, "reorder_quantity")
         ).alias("days_of_supply"),
         days.cast("int").alias("days_to_expiry"),
         F.when(days < 0, "Expired")

@@ -32,8 +32,9 @@ def upsert_partitions(
         merges.reject_duplicate_keys(source, keys)
         write_table(source, path, partition_by=[partition])
         return
-    touched = source.select(partition).distinct()
-    affected = current.join(touched, partition, "left_semi")
+    touched = source.select(F.col(partition).alias("_touched")).distinct()
+    # NULL-safe: rows without a partition value share a partition, which is rewritten as a whole too.
+    affected = current.join(touched, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
     nxt = materialize(merges.upsert_by_keys(affected, source.select(*current.columns), keys))
     overwrite_partitions(nxt, path, [partition])
 

@@ -177,7 +177,8 @@ def quality_run(w: Warehouse, thresholds: DataFrame | None = None, run_id: str |
     """
     run_id = run_id or f"RUN-{uuid.uuid4().hex[:12]}"
     stamp = run_timestamp or dt.datetime.now().replace(microsecond=0)
-    results = default_suite(w).withColumn("result_id", F.monotonically_increasing_id())
+    identity = F.xxhash64(F.lit(run_id), "check_category", "check_name", "layer", "table_name", "column_name")
+    results = default_suite(w).withColumn("result_id", identity)
     if thresholds is not None:
         graded = q.apply_thresholds(results, thresholds).withColumns(
             {
@@ -190,6 +191,7 @@ def quality_run(w: Warehouse, thresholds: DataFrame | None = None, run_id: str |
         graded = results
     schema = F.create_map(*[F.lit(x) for kv in SCHEMAS.items() for x in kv])
     return graded.select(
+        "result_id",
         F.lit(run_id).alias("run_id"),
         F.lit(stamp).cast("timestamp_ntz").alias("run_timestamp"),
         "check_category", "check_name", "layer",
@@ -233,10 +235,11 @@ def freshness(w: Warehouse, as_of: dt.datetime = dt.datetime(2026, 1, 1), warn_h
         for t in tables
     ]
     out = reduce(DataFrame.unionByName, latest)
-    seconds = F.unix_timestamp(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_timestamp(
+    age = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(
         F.col("last_loaded_at").cast("timestamp")
     )
-    hours = F.floor(seconds / 3600).cast("bigint")
+    hour = F.lit(3_600_000_000)
+    hours = ((age - F.pmod(age, hour)) / hour).cast("bigint")
     return out.select(
         "table_name",
         "last_loaded_at",

@@ -180,7 +180,9 @@ def start_daily_sales(
         lines.write.mode("overwrite").parquet(os.path.join(state, "line_versions", f"batch={batch_id}"))
         order_log = spark_.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
         line_log = spark_.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS)
-        touched_ids = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
+        # A re-sent line may have moved here from another order, whose day changes as well.
+        all_versions = line_log.join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
+        touched_ids = orders.select("order_id").unionByName(all_versions.select("order_id")).distinct()
         # Every date any version of a touched order carries: the new date and the one it replaces.
         touched_dates = (
             order_log.join(touched_ids, "order_id", "left_semi").select("order_date").filter(F.col("order_date").isNotNull()).distinct()
