@@ -59,7 +59,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all texts, placed in sequences of 2048."""
-    return packing.pack(materialize(packing.token_pieces(docs, jobs.default_vocabulary())))
+    pieces = materialize(packing.token_pieces(docs, jobs.default_vocabulary()))
+    return packing.pack(pieces, group_pieces=2048)  # groups hold the ids themselves, so they are smaller
 
 
 STAGES = [

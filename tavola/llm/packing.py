@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tavola.llm import bpe
 
 GROUP_PIECES = 8192
+_ENCODED = 2000  # documents whose ids are held in memory together
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -33,7 +34,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = bpe.load(vocabulary)
-        for batch in batches:
+        for batch in (whole.iloc[i : i + _ENCODED] for whole in batches for i in range(0, len(whole), _ENCODED)):
             rows = []
             for key, ids in zip(batch["_id"], encoder.encode_batch(batch["_text"]), strict=True):
                 ids += closing
