@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tavola.llm import bpe
 
 GROUP_PIECES = 8192
-_ENCODED = 2000  # documents whose ids are held in memory together
+_ENCODED = 10_000  # documents whose ids are held in memory together
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
