@@ -19,7 +19,7 @@ import json
 import math
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CACHED = 400_000  # encoded pieces kept between batches
-_SLICE = 8_000_000  # characters encoded together
+_SLICE = 2_000_000  # characters encoded together
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{S}{l}{n}]+|[{S}]+(?![^{S}])|[{S}]+"
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -177,16 +177,16 @@ class ByteBpe:
         ids = {p: b"".join(map(encoded.__getitem__, parts)) for p, parts in zip(others, cut, strict=True)}
         return [encoded[words[p]] if p in words else ids[p] for p in pieces]
 
-    def encode_batch(self, texts: Iterable[str]) -> list[bytes]:
-        """Ids of each text; special tokens within a text keep their ids."""
-        out, held, size = [], [], 0
+    def encode_batch(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, made slice by slice as they are read; special tokens within a text keep their ids."""
+        held, size = [], 0
         for text in texts:
             held.append(text)
             size += len(text)
             if size > _SLICE:
-                out += self._encode_slice(held)
+                yield from self._encode_slice(held)
                 held, size = [], 0
-        return out + self._encode_slice(held)
+        yield from self._encode_slice(held)
 
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
         """Encode texts whose words are held in memory together.
@@ -233,7 +233,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(load(vocabulary).encode_batch(texts), dtype=object)
+        return pd.Series([*load(vocabulary).encode_batch(texts)], dtype=object)
 
     return docs.withColumn("ids", ids(F.coalesce(F.col(text), F.lit(""))))
 

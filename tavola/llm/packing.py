@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tavola.llm import bpe
 
 GROUP_PIECES = 8192
-_ENCODED = 10_000  # documents whose ids are held in memory together
+_HELD = 4_000_000  # bytes of ids returned together
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,15 +31,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
     32-bit integers). A NULL text counts as empty and has the end token alone.
     """
     closing = end_id.to_bytes(4, "little")
+    columns = ["_id", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = bpe.load(vocabulary)
-        for batch in (whole.iloc[i : i + _ENCODED] for whole in batches for i in range(0, len(whole), _ENCODED)):
-            rows = []
+        for batch in batches:
+            rows, held = [], 0
             for key, ids in zip(batch["_id"], encoder.encode_batch(batch["_text"]), strict=True):
                 ids += closing
                 rows += [(key, i // 4, len(part := ids[i : i + 4 * capacity]) // 4, len(ids) // 4, part) for i in range(0, len(ids), 4 * capacity)]
-            yield pd.DataFrame(rows, columns=["_id", "start", "length", "doc_tokens", "ids"]).astype({"_id": batch["_id"].dtype})
+                held += len(ids)
+                if held > _HELD:
+                    yield pd.DataFrame(rows, columns=columns).astype({"_id": batch["_id"].dtype})
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"_id": batch["_id"].dtype})
 
     body = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     kind = body.schema["_id"].dataType.simpleString()
