@@ -235,7 +235,9 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series([*load(vocabulary).encode_batch(texts)], dtype=object)
 
-    return docs.withColumn("ids", ids(F.coalesce(F.col(text), F.lit(""))))
+    # Spark copies a deterministic function into each expression on its result, which would encode texts anew for each.
+    once = ids.asNondeterministic()
+    return docs.withColumn("ids", once(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
