@@ -164,3 +164,12 @@ def test_empty_tables(spark, vocabulary):
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
     assert language_model.score_documents(none, F.lit(True)).count() == packing.pack(packing.token_pieces(none, vocabulary)).count() == 0
     assert importance.resample(none, importance.learn_ratios(none, none), 0.5).count() == 0 and language_id.learn_profiles(none, lang="kept") == {}
+
+
+def test_pieces_of_very_long_texts_are_whole(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "a b " * 600_000), (2, "a"), (3, "b a " * 600_000)], "doc_id long, text string").coalesce(1)
+    pieces = packing.token_pieces(docs, vocabulary).drop("ids").toPandas()
+    for _, own in pieces.groupby("doc_id"):
+        assert own["length"].sum() == own["doc_tokens"].iloc[0]
+        assert (own["start"] == own["length"].cumsum() - own["length"]).all()
+    assert pieces.groupby("doc_id")["doc_tokens"].first().gt([1_200_000, 1, 1_200_000]).all()
