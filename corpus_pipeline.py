@@ -45,9 +45,9 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of close fingerprints, that with the smallest id."""
-    groups = simhash.near_duplicates(_placed(docs), carry=_PLACE)
+    groups = simhash.near_duplicates(_placed(docs), carry=_PLACE, root="_group")  # groups may share their smallest id
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *_PLACE)).alias("first")
-    kept = groups.groupBy("component_id").agg(first).select(*[F.col("first")[c].alias(c) for c in _PLACE])
+    kept = groups.groupBy("_group").agg(first).select(*[F.col("first")[c].alias(c) for c in _PLACE])
     return _placed(docs).join(kept, [*_PLACE], "left_semi").select(*docs.columns)
 
 

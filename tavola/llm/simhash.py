@@ -156,7 +156,13 @@ def near_links(codes: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, distance: int = 3, carry: tuple[str, ...] = ()
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    words_per_shingle: int = 3,
+    distance: int = 3,
+    carry: tuple[str, ...] = (),
+    root: str | None = None,
 ) -> DataFrame:
     """Fingerprint each document and join those linked by close fingerprints.
 
@@ -165,6 +171,9 @@ def near_duplicates(
     ``carry`` columns. NULL texts and texts without words have fingerprint zero
     and are linked like others. A NULL id ranks above all others. An empty table
     gives no rows; repeated rows are linked as equal texts.
+
+    Where ids repeat or are missing, components may share a ``component_id``. A
+    column named by ``root`` tells them apart: a fingerprint of each component.
     """
     rows = materialize(
         docs.select(
@@ -177,10 +186,11 @@ def near_duplicates(
     roots = components(near_links(codes.select("code"), distance)).withColumnRenamed("node", "code")
     placed = codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
     first = placed.groupBy("root").agg(F.min("_first").alias("component_id"))
-    component = placed.join(first, "root").select("code", "component_id")
+    component = placed.join(first, "root").select("code", "component_id", "root")
     return rows.join(component, "code").select(
         F.col("_id").alias(doc_id),
         F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         "component_id",
         *[F.col("_carry")[c].alias(c) for c in carry],
+        *([F.col("root").alias(root)] if root else []),
     )

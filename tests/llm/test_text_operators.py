@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, repeats, simhash
 
 SCHEMA = "doc_id long, text string, kept string, _text string"  # the last two clash with names that operators use
@@ -60,6 +61,14 @@ def test_simhash_groups(docs):
     assert sorted(map(tuple, simhash.near_duplicates(docs).collect())) == expected
 
 
+def test_different_texts_stay_where_ids_are_missing_or_repeat(spark, tmp_folder):
+    texts = ["one two three four five", "quite another text than that", "red green blue yellow black"]
+    rows = [(i, text) for i in (None, 7) for text in (f"{t} {i}" for t in texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_folder}/documents.parquet")
+    kept = corpus_pipeline.without_near_copies(spark, spark.read.parquet(f"{tmp_folder}/documents.parquet"), tmp_folder)
+    assert {r["text"] for r in kept.collect()} == {text for _, text in rows}
+
+
 def test_close_fingerprints_are_linked_in_full_nodes(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_FULL", 20)  # so that nodes are divided
     rng = np.random.default_rng(3)
