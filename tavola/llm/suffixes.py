@@ -50,6 +50,8 @@ def sort_suffixes(text: np.ndarray, words: np.ndarray, wanted: np.ndarray, depth
     induced = np.append(False, wanted & ~small)  # shifted by one, so that position -1 reads as False
     starts = np.searchsorted(text[direct], np.arange(257))
     waiting, out = [[] for _ in range(256)], []
+    if len(text) and wanted[-1]:  # only the end of the text follows it, which is smaller than all else
+        waiting[text[-1]].append(np.array([len(text) - 1]))
     for byte in range(256):
         level = np.concatenate(waiting[byte]) if waiting[byte] else np.zeros(0, np.int64)
         bucket = [level]

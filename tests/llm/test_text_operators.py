@@ -102,10 +102,10 @@ def test_packing_is_gapless(docs, vocabulary):
     assert all(sum(p[1] for p in t) == t[0][2] for t in texts.values())
 
 
-def test_repeated_passages(docs):
+def check_repeats(rows, texts):
     seen = set()
-    for row in sorted(repeats.remove_repeats(docs).collect()):
-        data, last, kept = (TEXTS[row["doc_id"]] or "").encode(), -100, bytearray()
+    for row in sorted(rows):
+        data, last, kept = (texts[row["doc_id"]] or "").encode(), -100, bytearray()
         for at in range(len(data)):
             string = data[at : at + 100]
             if len(string) == 100:
@@ -116,6 +116,16 @@ def test_repeated_passages(docs):
         assert bytes(row["kept"]) == bytes(kept) and row["n_removed"] == len(data) - len(kept), row["doc_id"]
 
 
+def test_repeated_passages(docs):
+    check_repeats(repeats.remove_repeats(docs).collect(), TEXTS)
+
+
+@pytest.mark.parametrize("texts", [["a" * 200], ["one " + "-" * 150, "another " + "-" * 170]])
+def test_repeats_in_texts_that_end_in_equal_bytes(spark, texts):
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    check_repeats(repeats.remove_repeats(rows).collect(), texts)
+
+
 def test_model_scores(docs):
     words = {i: (t or "").encode().lower().split() + [b""] for i, t, *_ in ROWS}
     train = [w for i, w in words.items() if i % 4]
