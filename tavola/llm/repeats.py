@@ -4,10 +4,14 @@ A byte goes if a string of ``length`` bytes around it also starts earlier. Equal
 strings have equal smallest hashes of the short strings within them, so strings
 next to each other with the same smallest hash form one run, and runs meet those
 of the same hash in one range of hashes. Only runs whose hash occurs again are
-sent, each distinct one once from a block of documents; a passage that a third
-of all documents share thus costs a range one run per block. There a suffix
+sent, each distinct one once from a block of documents. There a suffix
 array over the runs brings equal strings together: neighbours with a common
 prefix of ``length`` bytes are the same string, and the earliest of them stays.
+
+A line that many documents have in different surroundings gives as many
+different runs of one hash. Runs of such a crowded hash are taken apart: their
+strings meet in ranges of their own digests, each once from a block, so that no
+range gets more of one string than there are blocks.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from tavola.llm.suffixes import leading_words, shares_prefix, smaller_than_next,
 
 BLOCK_BYTES = 8 << 20
 _RANGE_BYTES = 1 << 19  # text for which there is one range of hashes
+_CROWD = 8192  # occurrences of a hash beyond which its runs are taken apart; so many have about a megabyte of text
 _GRAM = 32  # bytes of the short strings that are hashed
 _SLICE = 1 << 20
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 300, dtype=np.uint64) | np.uint64(1)
@@ -87,6 +92,40 @@ class _Block:
             first[i] = seen.setdefault(data[a : a + int(self.count[runs[i]]) + self.length - 1], i)
         return runs, first
 
+    def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and 128-bit digests of all strings in ``runs``, sorted by digest, and which are the first of their digest."""
+        at, data = np.sort(_each(self.start[runs], self.count[runs])), self.data.tobytes()
+        digests = np.empty((len(at), 2), np.uint64)
+        for i in range(0, len(at), _SLICE):
+            found = b"".join([hashlib.blake2b(data[a : a + self.length], digest_size=16).digest() for a in at[i : i + _SLICE].tolist()])
+            digests[i : i + _SLICE] = np.frombuffer(found, np.uint64).reshape(-1, 2)
+        order = np.lexsort((digests[:, 1], digests[:, 0]))
+        at, digests = at[order], digests[order]
+        first = np.ones(len(at), bool)
+        first[1:] = (digests[1:] != digests[:-1]).any(axis=1)
+        return at, digests, first
+
+    def places(self, start: np.ndarray) -> np.ndarray:
+        """Id order, text hash and place in the text of each start."""
+        doc = np.searchsorted(self.ends, start, side="right")
+        return np.stack([self.rows["order"].to_numpy()[doc], self.rows["text_hash"].to_numpy()[doc], start - self.begins[doc]], axis=1).astype(np.int64)
+
+
+def _each(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each start on."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _removed_strings(rows: pd.DataFrame) -> list[bytes]:
+    """Which of each row's single strings start earlier in another row, as bits in the order sent."""
+    order, text_hash, start = np.concatenate([unpacked(p).reshape(3, -1) for p in rows["places"]], axis=1)
+    digests = np.frombuffer(b"".join(rows["data"]), np.uint64).reshape(-1, 2)
+    by = np.lexsort((start, text_hash, order, digests[:, 1], digests[:, 0]))
+    gone = np.zeros(len(by), bool)
+    gone[by[1:]] = (digests[by[1:]] == digests[by[:-1]]).all(axis=1)
+    ends = np.cumsum(rows["data"].map(len).to_numpy() // 16)
+    return [np.packbits(part).tobytes() for part in np.split(gone, ends[:-1])]
+
 
 def _removed(rows: pd.DataFrame, length: int) -> list[bytes]:
     """Which strings of each row's runs start earlier in another, as bits in the order sent."""
@@ -141,6 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     body = docs.select(F.col(doc_id).cast("long").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     blocks, size = block_count(body, "_text", block_bytes)
     bits = range_bits(max(blocks, size // _RANGE_BYTES))
+    crowd, singles = _CROWD, 1 << bits  # ranges of single strings are numbered from ``singles`` on
     keyed = body.withColumn("order", F.coalesce("_id", F.lit((1 << 63) - 1))).withColumn("text_hash", F.xxhash64("_text"))
     dealt = keyed.withColumn("block", F.pmod(F.xxhash64("order", "text_hash"), F.lit(blocks))).drop("_id")
 
@@ -152,7 +192,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     def tell(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = np.concatenate([*map(unpacked_keys, rows["keys"])]), np.concatenate([*map(unpacked, rows["counts"])])
         _, place = np.unique(keys, return_inverse=True)
-        many = (np.bincount(place, weights=counts)[place] > 1).astype(np.uint8) + 1
+        total = np.bincount(place, weights=counts)[place]
+        many = 1 + (total > 1).astype(np.uint8) + (total > crowd)
         pieces = np.split(many, np.cumsum(rows["keys"].map(len).to_numpy() // 8)[:-1])
         return rows[["block", "part"]].assign(kind=0, answer=[p.tobytes() for p in pieces])
 
@@ -161,34 +202,44 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
 
     def send(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = _Block(rows.drop_duplicates(["order", "text_hash"]), length)
-        runs, first = block.repeated(totals(answers))
+        many = totals(answers)
+        runs, first = block.repeated(many)
         runs = runs[first == np.arange(len(runs))]
+        crowded = many[block.key[runs]] > 2
+        at, digests, once = block.strings(runs[crowded])
+        at, digests, runs = at[once], digests[once], runs[~crowded]
         data, sent = block.data.tobytes(), []
-        doc = np.searchsorted(block.ends, block.start[runs], side="right")
-        places = np.stack([block.rows["order"].to_numpy()[doc], block.rows["text_hash"].to_numpy()[doc], block.start[runs] - block.begins[doc]], axis=1)
+        for part, own in cut(digests[:, 0], bits):
+            sent.append((singles + part, b"", packed(block.places(at[own]).T.ravel()), digests[own].tobytes()))
+        places = block.places(block.start[runs])
         for part, at in cut(block.hash[runs], bits):
             spans = zip(block.start[runs[at]].tolist(), (block.start[runs[at]] + block.count[runs[at]] + length - 1).tolist(), strict=True)
-            sent.append((part, block.count[runs[at]].tobytes(), places[at].astype(np.int64).tobytes(), b"".join([data[a:b] for a, b in spans])))
+            sent.append((part, block.count[runs[at]].tobytes(), places[at].tobytes(), b"".join([data[a:b] for a, b in spans])))
         return pd.DataFrame(sent, columns=["part", "counts", "places", "data"]).assign(block=rows["block"].iloc[0] if len(rows) else 0)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows[["block", "part"]].assign(kind=1, answer=_removed(rows, length))
+        return rows[["block", "part"]].assign(kind=1, answer=_removed_strings(rows) if rows["part"].iloc[0] >= singles else _removed(rows, length))
 
     def remove(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         distinct = rows.drop_duplicates(["order", "text_hash"])
         block = _Block(distinct, length)
-        runs, first = block.repeated(totals(answers))
+        many = totals(answers)
+        runs, first = block.repeated(many)
         own = first == np.arange(len(runs))
         bits_of = answers[answers["kind"] == 1].set_index("part")["answer"].to_dict()
-        sent = runs[own]
+        crowded = many[block.key[runs]] > 2
+        sent = runs[own & ~crowded]
         gone = np.zeros(len(block.data), bool)
+        at, digests, once = block.strings(runs[own & crowded])
+        gone[at[~once]] = True
+        at, digests = at[once], digests[once]
+        for part, single in cut(digests[:, 0], bits):
+            gone[at[single]] = np.unpackbits(np.frombuffer(bits_of[singles + part], np.uint8), count=single.stop - single.start).astype(bool)
         for part, at in cut(block.hash[sent], bits):
-            start, count = block.start[sent[at]], block.count[sent[at]]
-            every = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            every = _each(block.start[sent[at]], block.count[sent[at]])
             gone[every] = np.unpackbits(np.frombuffer(bits_of[part], np.uint8), count=len(every)).astype(bool)
         copies = runs[~own]
-        count = block.count[copies]
-        gone[np.repeat(block.start[copies] - np.cumsum(count) + count, count) + np.arange(count.sum())] = True
+        gone[_each(block.start[copies], block.count[copies])] = True
         at = np.arange(len(gone))
         covered = at - np.maximum.accumulate(np.where(gone, at, -length)) < length if len(gone) else gone
         out = []

@@ -1,12 +1,14 @@
 """The text operators against plain versions, on small made-up rows with missing, empty, repeated and very long texts."""
 
 import collections
+import hashlib
 import math
 import os
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -126,6 +128,25 @@ def test_repeats_in_texts_that_end_in_equal_bytes(spark, texts):
     check_repeats(repeats.remove_repeats(rows).collect(), texts)
 
 
+def test_a_common_line_in_different_surroundings_is_shared_out(spark, monkeypatch):
+    around = [hashlib.sha256(bytes([i % 256, i // 256])).hexdigest() for i in range(600)]
+    texts = [f"{a} the same made-up line of over fifty bytes in every text {b}" for a, b in zip(around[::2], around[1::2], strict=True)]
+    texts += texts[:3]
+
+    def few(rows, length, compare=repeats._removed):
+        if sum(map(len, rows["counts"])) > 100 * 8:
+            raise ValueError("too many runs in one range")
+        return compare(rows, length)
+
+    monkeypatch.setattr(repeats, "_CROWD", 20, raising=False)
+    monkeypatch.setattr(repeats, "_removed", few)
+    cloudpickle.register_pickle_by_value(repeats)  # so that workers use the changed module
+    try:
+        check_repeats(repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect(), texts)
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+
+
 def test_model_scores(docs):
     words = {i: (t or "").encode().lower().split() + [b""] for i, t, *_ in ROWS}
     train = [w for i, w in words.items() if i % 4]
