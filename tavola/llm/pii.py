@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 1.0
-CONTEXT = 40  # characters before a proposal that are searched for context words
+CONTEXT = 40  # characters before and after a proposal that are searched for context words
+_NEAR = 4  # texts between proposals that CONTEXT reaches on one side; proposals with context words have 11 characters or more
 _SUMMED = 256
 
 
@@ -126,13 +127,25 @@ def _split(text: Column, kind: Kind) -> Column:
     )
 
 
-def _counts(kind: Kind, found: Column, before: Column) -> Column:
-    """Whether a proposal is confirmed, given the text since the one before it."""
+def _has_context(kind: Kind, parts: Column, at: Column) -> Column:
+    """Whether a context word stands close before or after the proposal at a place in ``found``."""
+
+    def joined(pieces: list[Column], cut: Callable[[Column, Column], Column]) -> Column:
+        return cut(F.concat_ws("", *[cut(piece, F.lit(CONTEXT)) for piece in pieces]), F.lit(CONTEXT))  # pieces beyond the ends are NULL
+
+    found, around = parts["found"], parts["around"]
+    before = [piece for k in range(_NEAR - 1, 0, -1) for piece in (F.get(around, at - k), F.get(found, at - k))]
+    after = [piece for k in range(1, _NEAR) for piece in (F.get(found, at + k), F.get(around, at + k + 1))]
+    return joined([*before, F.get(around, at)], F.right).rlike(kind.context) | joined([F.get(around, at + 1), *after], F.left).rlike(kind.context)
+
+
+def _counts(kind: Kind, parts: Column, found: Column, at: Column) -> Column:
+    """Whether the proposal ``found`` at a place in ``parts`` is confirmed."""
     score = F.lit(kind.score)
     if kind.checksum:
         score += F.when(kind.checksum(found), 0.5).otherwise(0.0)
     if kind.context:
-        score += F.when(F.right(before, F.lit(CONTEXT)).rlike(kind.context), 0.5).otherwise(0.0)
+        score += F.when(_has_context(kind, parts, at), 0.5).otherwise(0.0)
     return F.when(kind.is_valid(found), score >= THRESHOLD).otherwise(F.lit(False))
 
 
@@ -145,7 +158,7 @@ def _spans(text: Column, kind: Kind) -> Column:
             every = F.transform(
                 found,
                 lambda f, i: F.struct(
-                    (F.get(ends, i) - F.length(f)).alias("start"), F.get(ends, i).alias("end"), _counts(kind, f, F.get(around, i)).alias("ok")
+                    (F.get(ends, i) - F.length(f)).alias("start"), F.get(ends, i).alias("end"), _counts(kind, parts, f, i).alias("ok")
                 ),
             )
             return F.transform(F.filter(every, lambda s: s["ok"]), lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -174,8 +187,7 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
             around = parts["around"]
 
             def piece(found: Column, at: Column) -> Column:
-                before = F.get(around, at)
-                return F.concat(before, F.when(_counts(kind, found, before), f"[{kind.name}]").otherwise(found))
+                return F.concat(F.get(around, at), F.when(_counts(kind, parts, found, at), f"[{kind.name}]").otherwise(found))
 
             return F.concat(F.array_join(F.transform(parts["found"], piece), ""), F.element_at(around, -1))
 

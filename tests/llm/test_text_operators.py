@@ -176,6 +176,21 @@ def test_personal_data(docs, spark):
     assert {s["kind"] for r in pii.find(docs).collect() for s in r["spans"]} == {"email", "phone"}
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [  # made-up numbers
+        ("call 555-123-4567 or 555-765-4321", "call [national_phone] or [national_phone]"),
+        ("555-123-4567 (mobile)", "[national_phone] (mobile)"),
+        ("ssn 123-45-6789,123-45-6788,123-45-6787,123-45-6786", "ssn [social_security],[social_security],[social_security],[social_security]"),
+        ("123-45-6789 123-45-6788 123-45-6787 is my SSN", "[social_security] [social_security] [social_security] is my SSN"),
+        (f"call {'x' * 40} 555-123-4567 {'x' * 40} call", f"call {'x' * 40} 555-123-4567 {'x' * 40} call"),
+    ],
+)
+def test_context_words_on_both_sides_of_personal_data(spark, text, masked):
+    row = pii.mask(pii.find(spark.createDataFrame([(text,)], "text string"))).first()
+    assert row["text"] == masked and len(row["spans"]) == masked.count("[")
+
+
 def test_importance_prefers_trusted_texts(spark):
     rows = [(i, "good plain words " * 5 if i % 2 else f"spam {'!' * (i % 7 + 1)} offer " * 5) for i in range(200)] + [(900, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
