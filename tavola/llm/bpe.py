@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 _CACHED = 400_000  # encoded pieces kept between batches
 _SLICE = 2_000_000  # characters encoded together
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{S}{l}{n}]+|[{S}]+(?![^{S}])|[{S}]+"
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _ranges(kind: str) -> str:
@@ -46,7 +46,7 @@ def _splitters() -> tuple[re.Pattern, regex.Pattern]:
     letters, numbers = _ranges("L"), _ranges("N")
     basic = _PATTERN.replace("{L}", f"[{letters}]").replace("{N}", f"[{numbers}]").replace("{l}", letters).replace("{n}", numbers)
     full = _PATTERN.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}").replace("{l}", r"\p{L}").replace("{n}", r"\p{N}")
-    return re.compile(basic.replace("{S}", _SPACES)), regex.compile(full.replace("{S}", _SPACES))
+    return re.compile(basic.replace("{S}", SPACES)), regex.compile(full.replace("{S}", SPACES))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -56,7 +56,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-_UNSAFE = re.compile(rf"[{_SPACES}] (?![^{_SPACES}])")
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int]]:
+    """Tokens with their ids, merges in their order, and special tokens with their ids."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    if spec["model"]["type"] != "BPE" or spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
+        raise ValueError(f"{path}: not a byte-level BPE vocabulary without normaliser")
+    letters = _byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    vocabulary = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    return vocabulary, [(bytes(letters[c] for c in a), bytes(letters[c] for c in b)) for a, b in pairs], special
+
+
+_UNSAFE = re.compile(rf"[{SPACES}] (?![^{SPACES}])")
 
 
 class ByteBpe:
@@ -67,17 +80,8 @@ class ByteBpe:
     """
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        if spec["model"]["type"] != "BPE" or spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError(f"{path}: not a byte-level BPE vocabulary without normaliser")
-        letters = _byte_letters()
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        vocabulary = {
-            bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special
-        }
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.ranks = {tuple(bytes(letters[c] for c in part) for part in pair): rank for rank, pair in enumerate(pairs)}
+        vocabulary, pairs, self.special = read_vocabulary(path)
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._made_of = {a + b: (a, b) for a, b in self.ranks}
         if len(self._made_of) < len(self.ranks):
             raise ValueError(f"{path}: a token is made by several merges")
@@ -130,16 +134,16 @@ class ByteBpe:
         if len(self._follows) > _CACHED:
             self._follows.clear()
         out, previous, states, follows = {b"": b""}, b"", self._states, self._follows
-        # The path from the trie's root to the word at hand: per prefix its state, last token and ids.
+        # The path from the trie's root to the word at hand: per prefix its state and last token.
         path = [(b"", *states.setdefault(b"", self._suffix_tokens(b"")))]
-        last, ids = [(-1, b"")], [b""]
+        last = [(0, -1, b"", b"")]
         for word in sorted(words):
             shared = 0
             for a, b in zip(previous, word, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del path[shared + 1 :], last[shared + 1 :], ids[shared + 1 :]
+            del path[shared + 1 :], last[shared + 1 :]
             state, steps, _ = path[-1]
             for end in range(shared + 1, len(word) + 1):
                 byte = word[end - 1]
@@ -150,8 +154,9 @@ class ByteBpe:
                         states[state] = self._suffix_tokens(state)
                     node = steps[byte] = (state, *states[state])
                 state, steps, tokens = node
-                for length, number, packed, token in tokens:
-                    before, left = last[end - length]
+                for token_here in tokens:
+                    length, number, _, token = token_here
+                    _, before, _, left = last[end - length]
                     if before >= 0:
                         pair = before << 32 | number
                         fits = follows.get(pair)
@@ -160,10 +165,14 @@ class ByteBpe:
                         if not fits:
                             continue
                     path.append(node)
-                    last.append((number, token))
-                    ids.append(ids[end - length] + packed)
+                    last.append(token_here)
                     break
-            out[word] = ids[-1]
+            ids, end = [], len(word)
+            while end:  # each last token leads to the prefix before it
+                length, _, packed, _ = last[end]
+                ids.append(packed)
+                end -= length
+            out[word] = b"".join(reversed(ids))
             previous = word
         return out
 
@@ -228,23 +237,20 @@ def load(path: str) -> ByteBpe:
     return vocabulary
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Add ``ids``, the packed token ids of each text; NULL counts as empty."""
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Add ``ids``, the packed token ids of each text, and ``decoded``, the text made from them; NULL counts as empty.
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([*load(vocabulary).encode_batch(texts)], dtype=object)
-
-    # Spark copies a deterministic function into each expression on its result, which would encode texts anew for each.
-    once = ids.asNondeterministic()
-    return docs.withColumn("ids", once(F.coalesce(F.col(text), F.lit(""))))
-
-
-def decode(docs: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text of packed token ids."""
+    One Python step does both, so that a task holds the vocabulary once. An
+    empty table gives no rows.
+    """
 
-    @F.pandas_udf("string")
-    def decoded(packed: pd.Series) -> pd.Series:
-        return packed.map(load(vocabulary).decode)
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = load(vocabulary)
+        ids = [*encoder.encode_batch(texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
 
-    return docs.withColumn("decoded", decoded(ids))
+    # Spark copies a deterministic function into each expression on its result, which would encode texts anew for each.
+    once = both.asNondeterministic()
+    made = docs.withColumn("_made", once(F.coalesce(F.col(text), F.lit(""))))
+    return made.withColumns({"ids": F.col("_made.ids"), "decoded": F.col("_made.decoded")}).drop("_made")

@@ -6,12 +6,14 @@ Tokenizer files are read from the folder in ``TOKENIZER_DIR`` unless a path is g
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, repeats, simhash
-from tavola.operators.materialize import materialize
+from tavola.llm import bpe, embeddings, exact_dedup, importance, language_id, language_model, packing, pii, repeats, runs, search, simhash, token_files
+from tavola.operators.materialize import checkpoint_folder, materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,8 +38,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     docs = _table(spark, tables_dir, "documents")
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary or default_vocabulary())
-    return bpe.decode(encoded, vocabulary or default_vocabulary()).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), vocabulary or default_vocabulary()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -52,6 +53,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     return packing.pack(stored)
 
 
+def token_file_contents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to flat files, and return each document's place and checksum as read back."""
+    docs = _table(spark, tables_dir, "documents")
+    folder = f"{checkpoint_folder(docs) or tempfile.mkdtemp(prefix='tokens-')}/token-files-{uuid.uuid4().hex}"
+    token_files.write(docs, vocabulary or default_vocabulary(), folder)
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of each document, and digests of all its runs and of its text without repetitions."""
+    found = runs.periodic_runs(docs).withColumn("best", runs.strongest("runs"))
+    line = "concat(r.start, ',', r.length, ',', r.period, char(10))"
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(F.expr(f"array_join(transform(runs, r -> {line}), '')"), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document, from profiles learned on two thirds of them."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id as string)) % 3 = 1"))

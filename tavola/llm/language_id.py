@@ -59,10 +59,16 @@ def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text", rank
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = defaultdict(lambda: ([], []))
+            found, held = defaultdict(lambda: ([], [])), 0
             for language, body in zip(batch["_lang"], batch["_text"], strict=True):
                 for kept, part in zip(found[language], ngram_counts(body), strict=True):
                     kept.append(part)
+                held += len(found[language][0][-1])
+                if held > _BLOCK:  # add up what the texts since the last time had
+                    for kept in found.values():
+                        gram, n = _added(*kept)
+                        kept[0][:], kept[1][:] = [gram], [n]
+                    held = 0
             for language, (grams, counts) in found.items():
                 gram, n = _added(grams, counts)
                 yield pd.DataFrame({"_lang": language, "gram": gram, "n": n})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tavola.llm import bpe
+from tavola.llm import token_ids
 
 GROUP_PIECES = 8192
 _HELD = 4_000_000  # bytes of ids returned together
@@ -34,11 +34,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
     columns = ["_id", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = bpe.load(vocabulary)
+        encoder = token_ids.load(vocabulary)
         for batch in batches:
             rows, held = [], 0
-            for key, ids in zip(batch["_id"], encoder.encode_batch(batch["_text"]), strict=True):
-                ids += closing
+            for key, text in zip(batch["_id"], batch["_text"], strict=True):
+                ids = encoder.ids(text).tobytes() + closing
                 rows += [(key, i // 4, len(part := ids[i : i + 4 * capacity]) // 4, len(ids) // 4, part) for i in range(0, len(ids), 4 * capacity)]
                 held += len(ids)
                 if held > _HELD:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -37,3 +37,13 @@ def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def text_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum of consecutive values per text, where texts may have none."""
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights=values, minlength=len(lengths))
+
+
+def slices(texts: list[str], size: int) -> Iterator[slice]:
+    """Cut a list of texts into stretches of about ``size`` characters."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held > size or end == len(texts):
+            yield slice(start, end)
+            start, held = end, 0

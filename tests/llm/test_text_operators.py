@@ -86,7 +86,7 @@ def test_close_fingerprints_are_linked_in_full_nodes(spark, monkeypatch):
 
 def test_tokens_equal_the_library_and_decode(docs, vocabulary):
     library = Tokenizer.from_file(vocabulary)
-    for row in bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect():
+    for row in bpe.round_trip(docs, vocabulary).collect():
         text = row["text"] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row["decoded"] == text
