@@ -10,6 +10,7 @@ built once and materialised tables (the per-customer scores) are reused.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from functools import reduce
 
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tavola.operators import quality as q
 from tavola.plans import dimensions as dims
-from tavola.plans import history
+from tavola.plans import history, staging
 from tavola.plans import quality as dq
+from tavola.plans.incremental import StoredWarehouse
 from tavola.plans.warehouse import Warehouse
-from tavola.session import apply_defaults
+from tavola.session import apply_defaults, checkpoint_dir
+from tavola.sources.sinks import publish_view, write_table
 
 _OPEN: dict[tuple[int, str, bool], Warehouse] = {}
 
@@ -351,7 +354,39 @@ def freshness_check(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 1,
 
 def reconcile_totals(spark, tables_dir):
     """Totals reconciled across the grains of the star schema."""
-    return dq.reconcile_totals(warehouse(spark, tables_dir))
+    return dq.reconcile_totals(warehouse(spark, tables_dir, stored=True))
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's tables: under the shared checkpoint folder, else a local temporary one."""
+    shared = checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}" if shared else tempfile.mkdtemp(prefix=f"{name}-")
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a new table and return them from there."""
+    path = f"{new_folder(spark, name)}/{name}"
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
+def fct_sales_customer_history(spark, tables_dir):
+    """Sales with the loyalty tier and points each customer had when ordering."""
+    w = warehouse(spark, tables_dir)
+    return _stored(spark, "fct_sales_customer_history", history.sales_with_customer_then(w.stg_orders, w.int_customers, w.raw("raw_customers")))
+
+
+def stage_raw_tables(spark, tables_dir):
+    """Write the typed staging tables to a new folder and report what each column lost."""
+    return staging.stage_raw_tables(spark, warehouse(spark, tables_dir).raw, new_folder(spark, "staging"))
+
+
+def refresh_incrementally(spark, tables_dir, cutoff: dt.datetime = dt.datetime(2025, 7, 1)):
+    """Build the stored warehouse from the rows loaded before ``cutoff``, carry it forward by the others, report the changes."""
+    raw, loaded = warehouse(spark, tables_dir).raw, F.col("_loaded_at").cast("timestamp_ntz")
+    stored = StoredWarehouse(spark, new_folder(spark, "warehouse"))
+    stored.build(lambda name: raw(name).filter(loaded < F.lit(cutoff).cast("timestamp_ntz")))
+    return stored.refresh(lambda name: raw(name).filter(loaded >= F.lit(cutoff).cast("timestamp_ntz")))
 
 
 def staged_with_expectations(spark, tables_dir):
@@ -437,8 +472,6 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
     appended to ``<target_dir>/quality``. Raises
     ``QualityGateFailed`` when a check failed and ``fail_on_failed`` is set.
     """
-    from tavola.sources.sinks import publish_view, write_table
-
     w = Warehouse(apply_defaults(spark), tables_dir, stored=True)  # a new one, so that a later run sees new rows
     for layer, names in MODELS.items():
         for name in names:

@@ -4,7 +4,8 @@ Each ``stage_*`` function keeps the current version of every key (see
 ``operators.current``), types its columns with ``functions.parsing`` and keeps
 the lineage columns. Each ``enrich_*`` function adds the derived attributes
 the star schema and reports use. ``as_of`` stands in for "today" so that
-reruns give the same answer.
+reruns give the same answer. The ``parse_*`` functions type rows without
+choosing among them, and keep further raw columns that they are given.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def _current(typed: DataFrame, keys) -> DataFrame:
 
 # --------------------------------------------------------------------------- customers
 
-def parse_customers(raw: DataFrame) -> DataFrame:
+def parse_customers(raw: DataFrame, *more: str) -> DataFrame:
     """Typed customer rows, one per raw row (no deduplication)."""
     return raw.select(
         clean_text("customer_id").alias("customer_id"),
@@ -67,6 +68,7 @@ def parse_customers(raw: DataFrame) -> DataFrame:
         clean_text("preferred_location").alias("preferred_location_id"),
         to_bool("marketing_opt_in").alias("marketing_opt_in"),
         *LINEAGE,
+        *more,
     )
 
 
@@ -103,8 +105,9 @@ def enrich_customers(stg: DataFrame, as_of=None, lineage: bool = False) -> DataF
 
 # --------------------------------------------------------------------------- employees
 
-def stage_employees(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_employees(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed employees, one per raw row."""
+    return raw.select(
         clean_text("employee_id").alias("employee_id"),
         initcap_words("first_name").alias("first_name"),
         initcap_words("last_name").alias("last_name"),
@@ -118,8 +121,13 @@ def stage_employees(raw: DataFrame) -> DataFrame:
         clean_text("manager_id").alias("manager_id"),
         clean_text("employment_status").alias("employment_status"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["employee_id"])
+
+
+def stage_employees(raw: DataFrame) -> DataFrame:
+    """Typed current employees: one row per employee_id."""
+    return _current(parse_employees(raw), ["employee_id"])
 
 
 INT_EMPLOYEES_COLUMNS = [
@@ -147,8 +155,9 @@ def enrich_employees(stg: DataFrame, as_of=None, lineage: bool = False) -> DataF
 
 # --------------------------------------------------------------------------- locations
 
-def stage_locations(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_locations(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed locations, one per raw row."""
+    return raw.select(
         clean_text("location_id").alias("location_id"),
         clean_text("location_name").alias("location_name"),
         clean_text("address").alias("address"),
@@ -161,8 +170,13 @@ def stage_locations(raw: DataFrame) -> DataFrame:
         to_int("seating_capacity").alias("seating_capacity"),
         to_bool("has_drive_thru").alias("has_drive_thru"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["location_id"])
+
+
+def stage_locations(raw: DataFrame) -> DataFrame:
+    """Typed current locations: one row per location_id."""
+    return _current(parse_locations(raw), ["location_id"])
 
 
 INT_LOCATIONS_COLUMNS = [
@@ -192,8 +206,9 @@ def enrich_locations(stg: DataFrame, employees: DataFrame, as_of=None, lineage:
 
 # --------------------------------------------------------------------------- menu items
 
-def stage_menu_items(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_menu_items(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed menu items, one per raw row."""
+    return raw.select(
         clean_text("item_id").alias("item_id"),
         clean_text("item_name").alias("item_name"),
         clean_text("category").alias("category"),
@@ -206,8 +221,13 @@ def stage_menu_items(raw: DataFrame) -> DataFrame:
         to_int("prep_time_minutes").alias("prep_time_minutes"),
         to_date("introduced_date").alias("introduced_date"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["item_id"])
+
+
+def stage_menu_items(raw: DataFrame) -> DataFrame:
+    """Typed current menu items: one row per item_id."""
+    return _current(parse_menu_items(raw), ["item_id"])
 
 
 INT_MENU_ITEMS_COLUMNS = [
@@ -238,8 +258,9 @@ def enrich_menu_items(
 
 # --------------------------------------------------------------------------- ingredients
 
-def stage_ingredients(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_ingredients(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed ingredients, one per raw row."""
+    return raw.select(
         clean_text("ingredient_id").alias("ingredient_id"),
         clean_text("ingredient_name").alias("ingredient_name"),
         clean_text("category").alias("category"),
@@ -251,8 +272,13 @@ def stage_ingredients(raw: DataFrame) -> DataFrame:
         to_int("shelf_life_days").alias("shelf_life_days"),
         clean_text("storage_type").alias("storage_type"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["ingredient_id"])
+
+
+def stage_ingredients(raw: DataFrame) -> DataFrame:
+    """Typed current ingredients: one row per ingredient_id."""
+    return _current(parse_ingredients(raw), ["ingredient_id"])
 
 
 INT_INGREDIENTS_COLUMNS = [
@@ -272,16 +298,22 @@ def enrich_ingredients(stg: DataFrame, lineage: bool = False, cost_tiers=COST_TI
 
 # --------------------------------------------------------------------------- recipes
 
-def stage_menu_item_ingredients(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_menu_item_ingredients(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed recipe lines, one per raw row."""
+    return raw.select(
         clean_text("item_id").alias("item_id"),
         clean_text("ingredient_id").alias("ingredient_id"),
         to_decimal("quantity_required", 10, 4).alias("quantity_required"),
         to_bool("is_optional").alias("is_optional"),
         to_decimal("extra_charge", 10, 2, default=0).alias("extra_charge"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["item_id", "ingredient_id"])
+
+
+def stage_menu_item_ingredients(raw: DataFrame) -> DataFrame:
+    """Typed current recipe lines: one row per item and ingredient."""
+    return _current(parse_menu_item_ingredients(raw), ["item_id", "ingredient_id"])
 
 
 INT_RECIPE_COLUMNS = [
@@ -307,9 +339,9 @@ def enrich_menu_item_ingredients(stg: DataFrame, ingredients: DataFrame, lineage
 
 # --------------------------------------------------------------------------- order lines
 
-def stage_order_items(raw: DataFrame) -> DataFrame:
-    """Typed current order lines; a line whose current version has no order is dropped."""
-    typed = raw.select(
+def parse_order_items(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed order lines, one per raw row."""
+    return raw.select(
         clean_text("order_item_id").alias("order_item_id"),
         clean_text("order_id").alias("order_id"),
         clean_text("item_id").alias("item_id"),
@@ -318,8 +350,13 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
         null_token_to_null("customizations").alias("customizations"),
         to_decimal("line_total", 10, 2).alias("line_total"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["order_item_id"]).filter(F.col("order_id").isNotNull())
+
+
+def stage_order_items(raw: DataFrame) -> DataFrame:
+    """Typed current order lines; a line whose current version has no order is dropped."""
+    return _current(parse_order_items(raw), ["order_item_id"]).filter(F.col("order_id").isNotNull())
 
 
 def stage_order_lines(raw: DataFrame) -> DataFrame:
@@ -361,7 +398,7 @@ def enrich_order_items(stg: DataFrame, lineage: bool = False) -> DataFrame:
 MONEY = ["subtotal", "tax_amount", "discount_amount", "tip_amount", "total_amount"]
 
 
-def parse_orders(raw: DataFrame) -> DataFrame:
+def parse_orders(raw: DataFrame, *more: str) -> DataFrame:
     """Typed orders, one row per raw row (no deduplication, no filtering)."""
     return raw.select(
         clean_text("order_id").alias("order_id"),
@@ -375,6 +412,7 @@ def parse_orders(raw: DataFrame) -> DataFrame:
         *[to_decimal(c, 10, 2, default=0).alias(c) for c in MONEY],
         clean_text("payment_method").alias("payment_method"),
         *LINEAGE,
+        *more,
     )
 
 
@@ -425,8 +463,9 @@ def enrich_orders(stg: DataFrame, order_items: DataFrame, lineage: bool = False)
 
 # --------------------------------------------------------------------------- suppliers
 
-def stage_suppliers(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_suppliers(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed suppliers, one per raw row."""
+    return raw.select(
         clean_text("supplier_id").alias("supplier_id"),
         clean_text("supplier_name").alias("supplier_name"),
         clean_text("contact_name").alias("contact_name"),
@@ -440,8 +479,13 @@ def stage_suppliers(raw: DataFrame) -> DataFrame:
         to_int("lead_time_days").alias("lead_time_days"),
         to_bool("is_active").alias("is_active"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["supplier_id"])
+
+
+def stage_suppliers(raw: DataFrame) -> DataFrame:
+    """Typed current suppliers: one row per supplier_id."""
+    return _current(parse_suppliers(raw), ["supplier_id"])
 
 
 INT_SUPPLIERS_COLUMNS = [
@@ -472,8 +516,9 @@ def enrich_suppliers(stg: DataFrame, ingredients: DataFrame, lineage: bool = Fal
 
 # --------------------------------------------------------------------------- inventory
 
-def stage_inventory(raw: DataFrame) -> DataFrame:
-    typed = raw.select(
+def parse_inventory(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed stock counts, one per raw row."""
+    return raw.select(
         clean_text("inventory_id").alias("inventory_id"),
         clean_text("location_id").alias("location_id"),
         clean_text("ingredient_id").alias("ingredient_id"),
@@ -485,8 +530,13 @@ def stage_inventory(raw: DataFrame) -> DataFrame:
         to_date("last_restock_date").alias("last_restock_date"),
         to_date("expiration_date").alias("expiration_date"),
         *LINEAGE,
+        *more,
     )
-    return _current(typed, ["inventory_id"])
+
+
+def stage_inventory(raw: DataFrame) -> DataFrame:
+    """Typed current stock counts: one row per inventory_id."""
+    return _current(parse_inventory(raw), ["inventory_id"])
 
 
 INT_INVENTORY_COLUMNS = [

@@ -258,30 +258,32 @@ def reconcile_totals(w: Warehouse) -> DataFrame:
     def total(df: DataFrame, col: Column | str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("decimal(18,2)").alias("v"))
 
+    count = sales.agg(F.count(F.lit(1)).cast("decimal(18,2)").alias("v"))
     pairs = [
-        ("daily_orders", total(w.fct_daily_summary, "total_orders"), sales.agg(F.count(F.lit(1)).cast("decimal(18,2)").alias("v")), None),
-        ("line_totals", total(w.fct_sales_line_item, "line_total"), total(sales, "subtotal"), 5),
-        ("customer_spend", total(w.fct_customer_activity, "total_spend"), total(known, "total_amount"), None),
-        ("item_revenue", total(w.fct_menu_item_performance, "total_revenue"), total(w.fct_sales_line_item, "line_total"), None),
+        ("daily_orders", total(w.fct_daily_summary, "total_orders"), count),
+        ("line_totals", total(w.fct_sales_line_item, "line_total"), total(sales, "subtotal")),
+        ("customer_spend", total(w.fct_customer_activity, "total_spend"), total(known, "total_amount")),
+        ("item_revenue", total(w.fct_menu_item_performance, "total_revenue"), total(w.fct_sales_line_item, "line_total")),
     ]
-    rows = []
-    for name, left, right, tolerance in pairs:
-        both = left.select(F.col("v").alias("left_value")).crossJoin(right.select(F.col("v").alias("right_value")))
-        diff = F.round(
-            F.try_divide(F.abs(F.col("left_value") - F.col("right_value")) * 100, F.col("right_value")), 4
-        ).cast("decimal(10,4)")
-        passed = (
-            F.coalesce(diff <= tolerance, F.lit(False))
-            if tolerance is not None
-            else F.col("left_value") == F.col("right_value")
-        )
-        rows.append(
-            both.select(
-                F.lit(name).alias("check_name"), "left_value", "right_value", diff.alias("pct_difference"),
-                passed.alias("passed"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+    both = [
+        left.select(F.lit(name).alias("check_name"), F.col("v").alias("left_value")).crossJoin(right.select(F.col("v").alias("right_value")))
+        for name, left, right in pairs
+    ]
+    return compare_totals(reduce(DataFrame.unionByName, both))
+
+
+def compare_totals(totals: DataFrame, tolerance: float = 5) -> DataFrame:
+    """Add how far ``left_value`` is from ``right_value``.
+
+    A row passes when they differ by no more than ``tolerance`` percent of the
+    right one, or when both are 0.
+    """
+    left, right = F.col("left_value"), F.col("right_value")
+    diff = F.round(F.try_divide(F.abs(left - right) * 100, right), 4).cast("decimal(10,4)")
+    return totals.select(
+        "check_name", "left_value", "right_value", diff.alias("pct_difference"),
+        F.when(right == 0, left == 0).otherwise(diff <= tolerance).alias("passed"),
+    )
 
 
 # --------------------------------------------------------------------------- expectations

@@ -722,7 +722,9 @@ def location_employee_performance(sales_df: DataFrame, employees: DataFrame) ->
     )
     names = _known(employees, "employee_id").select("employee_id", F.col("full_name").alias("employee_name"))
     loc = Window.partitionBy("location_id")
-    per = per.join(names, "employee_id", "left").withColumn("avg_ticket", ratio("total_sales", "order_count"))
+    ticket = F.try_divide(F.col("total_sales").cast("decimal(24,6)"), F.col("order_count").cast("decimal(24,6)"))
+    per = per.join(names, "employee_id", "left").withColumn("_ticket", ticket)
+    mean_ticket = F.sum("_ticket").over(loc).cast("decimal(30,14)") / F.count("_ticket").over(loc).cast("decimal(10,0)")
     return per.select(
         "location_id",
         "employee_id",
@@ -732,11 +734,9 @@ def location_employee_performance(sales_df: DataFrame, employees: DataFrame) ->
         "total_items",
         "total_tips",
         pct("total_tips", "_subtotal").alias("tip_rate"),
-        "avg_ticket",
-        F.round(
-            F.col("avg_ticket") - ratio(F.sum("avg_ticket").over(loc), F.count("avg_ticket").over(loc), 10, out="decimal(24,10)"),
-            2,
-        ).cast("decimal(12,2)").alias("vs_location_avg"),
+        ratio("total_sales", "order_count").alias("avg_ticket"),
+        # The inner rounding takes away what the quotients' last digits are off, so that half cents stay half cents.
+        F.round(F.round(F.col("_ticket") - mean_ticket, 10), 2).cast("decimal(12,2)").alias("vs_location_avg"),
         ratio("total_items", "order_count").alias("items_per_order"),
         F.rank().over(loc.orderBy(F.col("total_sales").desc())).cast("int").alias("sales_rank"),
     )

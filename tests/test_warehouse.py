@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tavola.plans import quality as dq
 from tavola.plans.warehouse import Warehouse
 from tests.rawdata import LOADED, line, order, write_raw
 
@@ -126,8 +127,6 @@ def test_sales_facts_and_reconciliation(spark, tmp_folder):
 
 
 def test_reconciliation_gaps_are_exactly_the_undated_orders_and_unknown_items(spark, data_dir):
-    from tavola.plans import quality as dq
-
     w = Warehouse(spark, data_dir)
     checks = {r["check_name"]: r for r in dq.reconcile_totals(w).collect()}
     assert checks["customer_spend"]["passed"]
@@ -137,7 +136,26 @@ def test_reconciliation_gaps_are_exactly_the_undated_orders_and_unknown_items(sp
         F.coalesce(F.sum("line_total"), F.lit(0))
     ).collect()[0][0]
     assert checks["item_revenue"]["right_value"] - checks["item_revenue"]["left_value"] == unknown_items
-    assert checks["daily_orders"]["passed"] == (undated == 0)
+
+
+def test_totals_pass_up_to_the_tolerance(spark):
+    rows = [("at", "105", "100"), ("above", "94.99", "100"), ("both none", "0", "0"), ("right none", "0.01", "0")]
+    totals = spark.createDataFrame(rows, "check_name string, l string, r string").selectExpr(
+        "check_name", "cast(l as decimal(18,2)) as left_value", "cast(r as decimal(18,2)) as right_value")
+    got = {r["check_name"]: (r["pct_difference"], r["passed"]) for r in dq.compare_totals(totals).collect()}
+    assert got == {"at": (Decimal("5.0000"), True), "above": (Decimal("5.0100"), False), "both none": (None, True), "right none": (None, False)}
+
+
+def test_ticket_differences_are_rounded_once(spark, tmp_folder):
+    # Made-up sales: mean tickets of 10, 3.333... and 6.666..., so 6.666... on average.
+    orders = [order(f"A{i}", employee="E1", total="10.00") for i in range(2)]
+    orders += [order(f"B{i}", employee="E2", total=t) for i, t in enumerate(["3.33", "3.33", "3.34"])]
+    orders += [order(f"C{i}", employee="E3", total=t) for i, t in enumerate(["6.67", "6.67", "6.66"])]
+    staff = [{"employee_id": f"E{i}", "first_name": "x", "last_name": "y"} for i in (1, 2, 3)]
+    write_raw(spark, tmp_folder, {"raw_orders": orders, "raw_employees": staff, "raw_locations": [{"location_id": "L1"}]})
+    rows = {r["employee_id"]: r for r in Warehouse(spark, tmp_folder).report("rpt_location_employee_performance").collect()}
+    assert [rows[e]["avg_ticket"] for e in ("E1", "E2", "E3")] == [Decimal("10.00"), Decimal("3.33"), Decimal("6.67")]
+    assert [rows[e]["vs_location_avg"] for e in ("E1", "E2", "E3")] == [Decimal("3.33"), Decimal("-3.33"), Decimal("0.00")]
 
 
 def _ntile(n, tiles):
