@@ -12,15 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.operators import quality as q
+from tavola.operators.merges import snapshot_by_check, snapshot_by_time
+from tavola.operators.stored_history import StoredHistory
 from tavola.plans import dimensions as dims
 from tavola.plans import history, staging
 from tavola.plans import quality as dq
+from tavola.plans.enriched import parse_orders
 from tavola.plans.incremental import StoredWarehouse
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults, checkpoint_dir
@@ -337,9 +340,9 @@ def dq_regrade(spark, tables_dir):
 
 
 def quality_run(spark, tables_dir):
-    """The 27 default checks, graded with the thresholds table."""
+    """The 27 default checks, graded with the thresholds table and stored."""
     w = warehouse(spark, tables_dir, stored=True)
-    return dq.quality_run(w, w.raw("dq_thresholds"))
+    return _stored(spark, "quality_results", dq.quality_run(w, w.raw("dq_thresholds")))
 
 
 def layer_census(spark, tables_dir):
@@ -389,33 +392,44 @@ def refresh_incrementally(spark, tables_dir, cutoff: dt.datetime = dt.datetime(2
     return stored.refresh(lambda name: raw(name).filter(loaded >= F.lit(cutoff).cast("timestamp_ntz")))
 
 
+def _write_staged_orders(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    path = f"{new_folder(spark, 'staged_orders')}/staged_orders"
+    rows = parse_orders(warehouse(spark, tables_dir).raw("raw_orders"))
+    return path, dq.write_with_expectations(rows, dq.order_expectations(), path)
+
+
 def staged_with_expectations(spark, tables_dir):
-    """Violation counts of the order expectations (the staged rows are ``staged_orders``)."""
-    _, report = dq.staged_orders_with_expectations(warehouse(spark, tables_dir))
-    return report
+    """Write the raw orders, typed, under the order expectations, and report how many rows broke each."""
+    return _write_staged_orders(spark, tables_dir)[1]
 
 
 def staged_orders(spark, tables_dir):
-    """Raw orders kept after the drop expectations."""
-    kept, _ = dq.staged_orders_with_expectations(warehouse(spark, tables_dir))
-    return kept
+    """The orders that ``staged_with_expectations`` keeps, read back from the table it writes."""
+    return dq.kept_rows(spark.read.parquet(_write_staged_orders(spark, tables_dir)[0]))
 
 
 def failing_rows(spark, tables_dir):
-    """Order lines behind the line-level reference checks."""
-    return dq.failing_line_rows(warehouse(spark, tables_dir))
+    """Order lines behind the line-level reference checks, from the audit table they are written to."""
+    return _stored(spark, "failing_rows", dq.failing_line_rows(warehouse(spark, tables_dir)))
 
 
 # --------------------------------------------------------------------------- history
 
+def _stored_history(spark: SparkSession, tables_dir: str, versions) -> DataFrame:
+    """Write the customer history and return it; later loads go to the same folder with ``StoredHistory.apply``."""
+    kept = StoredHistory(spark, new_folder(spark, "customer_history"), ["customer_id"], history.TRACKED, versions)
+    kept.create(history.customer_loads(warehouse(spark, tables_dir).raw("raw_customers")), "_loaded_at")
+    return kept.read().select("customer_id", *history.TRACKED, "valid_from", "valid_to", "is_current")
+
+
 def snapshot_customers_by_time(spark, tables_dir):
     """Customer versions, one per load of the customer."""
-    return history.customers_by_time(warehouse(spark, tables_dir).raw("raw_customers"))
+    return _stored_history(spark, tables_dir, snapshot_by_time)
 
 
 def snapshot_customers_by_check(spark, tables_dir):
     """Customer versions opened only by real changes of tier, email or points."""
-    return history.customers_by_check(warehouse(spark, tables_dir).raw("raw_customers"))
+    return _stored_history(spark, tables_dir, snapshot_by_check)
 
 
 # --------------------------------------------------------------------------- full run
@@ -441,27 +455,20 @@ PARTITIONS = {"fct_sales": "date_key", "fct_sales_line_item": "date_key", "fct_i
 
 
 class QualityGateFailed(RuntimeError):
-    """A scheduled run finished with at least one FAILED quality check."""
+    """A scheduled run finished with at least one FAILED quality check; its tables are in ``folder``."""
+
+    def __init__(self, message: str, folder: str):
+        super().__init__(message)
+        self.folder = folder
+
 
 def model(w: Warehouse, name: str) -> DataFrame:
     return w.report(name) if name.startswith("rpt_") else getattr(w, name)
 
 
 def refresh_warehouse(spark, tables_dir):
-    """Every model of a full run with its row count, and the outcome of its quality run.
-
-    Shared facts are stored once by the warehouse, so each model's count is a
-    small job over stored inputs; the report is one row per model.
-    """
-    w = Warehouse(apply_defaults(spark), tables_dir, stored=True)  # a new one, so that a later run sees new rows
-    rows = []
-    for layer, names in MODELS.items():
-        for name in names:
-            rows.append((name, layer, model(w, name).count()))
-    checks = dq.quality_run(w, w.raw("dq_thresholds"))
-    outcome = q.run_summary(checks).select("overall_status", "checks_failed")
-    counts = spark.createDataFrame(rows, "model string, layer string, row_count bigint")
-    return counts.crossJoin(F.broadcast(outcome))
+    """The scheduled run into a new folder: all tables, reports and quality results, then an error if a check failed."""
+    return run_refresh(spark, tables_dir, new_folder(spark, "refresh"))
 
 
 def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool = True) -> DataFrame:
@@ -473,13 +480,16 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
     ``QualityGateFailed`` when a check failed and ``fail_on_failed`` is set.
     """
     w = Warehouse(apply_defaults(spark), tables_dir, stored=True)  # a new one, so that a later run sees new rows
-    for layer, names in MODELS.items():
-        for name in names:
-            part = PARTITIONS.get(name)
-            path = f"{target_dir}/{layer}/{name}"
-            write_table(model(w, name), path, partition_by=[part] if part else ())
+    with ThreadPoolExecutor(8) as pool:  # small tables leave most of a cluster idle, so a layer's tables are written together
+        for layer, names in MODELS.items():
+            paths = {name: f"{target_dir}/{layer}/{name}" for name in names}
+            parts = {name: [PARTITIONS[name]] if name in PARTITIONS else [] for name in names}
+            rows = {name: model(w, name) for name in names}
+            for written in [pool.submit(write_table, rows[name], paths[name], partition_by=parts[name]) for name in names]:
+                written.result()
             if layer == "report":
-                publish_view(spark.read.parquet(path), name)
+                for name, path in paths.items():
+                    publish_view(spark.read.parquet(path), name)
     run_id = f"RUN-{uuid.uuid4().hex[:12]}"
     results = dq.quality_run(w, w.raw("dq_thresholds"), run_id=run_id)
     stored = f"{target_dir}/quality/results"
@@ -488,5 +498,5 @@ def run_refresh(spark, tables_dir: str, target_dir: str, fail_on_failed: bool =
     write_table(summary, f"{target_dir}/quality/runs", mode="append")
     failed = summary.filter(F.col("overall_status") == "FAILED").limit(1).collect()
     if fail_on_failed and failed:
-        raise QualityGateFailed(f"quality run {failed[0]['run_id']} has {failed[0]['checks_failed']} failed checks")
+        raise QualityGateFailed(f"quality run {failed[0]['run_id']} has {failed[0]['checks_failed']} failed checks", target_dir)
     return summary

@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tavola.functions.parsing import clean_text, is_missing
@@ -307,45 +307,34 @@ def order_expectations() -> list[tuple[str, str, Column]]:
     ]
 
 
-def expectation_report(rows: DataFrame, rules) -> DataFrame:
-    """Rows examined and rows breaking each rule, from one aggregation pass."""
-    aggs = [F.count(F.lit(1)).alias("_checked")]
-    for i, (_, _, rule) in enumerate(rules):
-        aggs.append(F.count(F.when(~F.coalesce(rule, F.lit(False)), 1)).alias(f"_f{i}"))
-    counts = rows.agg(*aggs)
-    parts = [
-        counts.select(
-            F.lit(name).alias("expectation"),
-            F.lit(action).alias("action"),
-            F.col("_checked").cast("bigint").alias("rows_checked"),
-            F.col(f"_f{i}").cast("bigint").alias("rows_failed"),
-        )
-        for i, (name, action, _) in enumerate(rules)
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
+EXPECTATION_REPORT = "expectation string, action string, rows_checked bigint, rows_failed bigint"
 
-def apply_expectations(rows: DataFrame, rules) -> DataFrame:
-    """Rows kept after dropping those that break a ``drop`` rule."""
-    kept = rows
-    for _, action, rule in rules:
-        if action == "drop":
-            kept = kept.filter(F.coalesce(rule, F.lit(False)))
-    return kept
 
+def write_with_expectations(rows: DataFrame, rules, path: str) -> DataFrame:
+    """Write ``rows`` to the new table ``path`` under named rules, and report how many broke each.
 
-def enforce_expectations(report: DataFrame) -> None:
-    """Stop the job when a ``fail`` rule was broken by any row."""
-    broken = report.filter((F.col("action") == "fail") & (F.col("rows_failed") > 0)).limit(1).collect()
-    if broken:
-        raise ExpectationFailed(f"expectation {broken[0]['expectation']} broken by {broken[0]['rows_failed']} rows")
-
-
-def staged_orders_with_expectations(w: Warehouse, rules=None) -> tuple[DataFrame, DataFrame]:
-    """Every raw order parsed (no dedup, no filter), the staged rows kept and the violation counts."""
-    rules = rules or order_expectations()
-    rows = parse_orders(w.raw("raw_orders"))
-    return apply_expectations(rows, rules), expectation_report(rows, rules)
+    Every row is checked and written in one pass, with the names of the rules it
+    breaks in ``broken_rules``. Rows that break a ``drop`` rule go to a partition
+    of their own, where they can be looked into. When a row breaks a ``fail``
+    rule, ``ExpectationFailed`` is raised once all rows are written.
+    """
+    names = F.array_compact(F.array(*[F.when(~F.coalesce(rule, F.lit(False)), name) for name, _, rule in rules]))
+    drops = F.array(*[F.lit(name) for name, action, _ in rules if action == "drop"]).cast("array<string>")
+    checked = rows.withColumn("broken_rules", names).withColumn("dropped", F.arrays_overlap("broken_rules", drops))
+    seen = Observation()
+    broken = [F.count_if(F.array_contains("broken_rules", name)).alias(name) for name, _, _ in rules]
+    checked.observe(seen, F.count(F.lit(1)).alias("_checked"), *broken).write.partitionBy("dropped").parquet(path)
+    counts = seen.get
+    for name, action, _ in rules:
+        if action == "fail" and counts[name]:
+            raise ExpectationFailed(f"expectation {name} broken by {counts[name]} rows; see {path}")
+    report = [(name, action, counts["_checked"], counts[name]) for name, action, _ in rules]
+    return rows.sparkSession.createDataFrame(report, EXPECTATION_REPORT)
+
+
+def kept_rows(table: DataFrame) -> DataFrame:
+    """The rows of a table written under rules that none of them dropped."""
+    return table.filter(~F.col("dropped")).drop("broken_rules", "dropped")
 
 
 # --------------------------------------------------------------------------- failing rows

@@ -1,7 +1,12 @@
-"""Sales beside the customer's state when ordering; all rows are made up."""
+"""Customer versions and sales beside them; all rows are made up."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from tavola.operators.merges import snapshot_by_check, snapshot_by_time
+from tavola.operators.stored_history import StoredHistory
 from tavola.plans.history import sales_with_customer_then
 from tavola.plans.warehouse import Warehouse
 from tests.rawdata import LOADED, order, write_raw
@@ -30,3 +35,21 @@ def test_sales_take_the_version_of_their_own_moment(spark, tmp_folder):
         "before": silver, "first": silver, "untimed": silver, "at": gold, "late": gold,
         "undated": (None, None, None, "Gold", None), "other": ("Bronze", 0, SECOND, "Bronze", False),
     }
+
+
+@pytest.mark.parametrize("versions", [snapshot_by_time, snapshot_by_check])
+def test_history_written_in_steps_equals_one_made_at_once(spark, tmp_folder, versions):
+    rows = [(1, 1, "a"), (2, 1, "b"), (1, 2, "a"), (2, 2, None), (3, 2, "c"), (1, 3, "x"), (2, 3, None), (1, 4, "a")]
+    loads = spark.createDataFrame([(k, LOADED + dt.timedelta(days=d), v) for k, d, v in rows], "k int, at timestamp_ntz, v string")
+    history = StoredHistory(spark, f"{tmp_folder}/history", ["k"], ["v"], versions)
+    days = [loads.filter(F.dayofmonth("at") == LOADED.day + d) for d in range(1, 5)]
+    history.create(days[0], "at")
+    history.apply(days[1], "at")
+    known = sorted(history.read().inputFiles())
+    history.apply(days[1], "at")
+    history.apply(days[0], "at")
+    assert sorted(history.read().inputFiles()) == known
+    history.apply(days[2].unionByName(days[3]), "at")  # two loads at once
+    expected = versions(loads, ["k"], "at", ["v"])
+    got = history.read().select(*expected.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
