@@ -21,9 +21,9 @@ from tavola.operators import quality as q
 from tavola.operators.merges import snapshot_by_check, snapshot_by_time
 from tavola.operators.stored_history import StoredHistory
 from tavola.plans import dimensions as dims
-from tavola.plans import history, staging
+from tavola.plans import analysis, history, staging
 from tavola.plans import quality as dq
-from tavola.plans.enriched import parse_orders
+from tavola.plans.enriched import order_attributes, parse_orders
 from tavola.plans.incremental import StoredWarehouse
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults, checkpoint_dir
@@ -392,6 +392,36 @@ def refresh_incrementally(spark, tables_dir, cutoff: dt.datetime = dt.datetime(2
     return stored.refresh(lambda name: raw(name).filter(loaded >= F.lit(cutoff).cast("timestamp_ntz")))
 
 
+def dq_accepted_values(spark, tables_dir):
+    """Values outside their column's accepted list in orders, customers and menu items."""
+    w = warehouse(spark, tables_dir)
+    tables = {"orders": order_attributes(w.stg_orders), "customers": w.int_customers, "menu_items": w.int_menu_items}
+    orders, customers, items = (analysis.unaccepted_values(tables[t], t, c) for t, c in analysis.ACCEPTED_VALUES.items())
+    return orders.unionByName(customers).unionByName(items)
+
+
+def rpt_quality_trend(spark, tables_dir):
+    """Failure rate per check over the stored runs."""
+    return analysis.quality_trend(warehouse(spark, tables_dir).raw("dq_results"))
+
+
+def rpt_restated_days(spark, tables_dir):
+    """Days whose sales have changed since they were first reported."""
+    return analysis.restated_days(warehouse(spark, tables_dir).raw("raw_orders"))
+
+
+def rpt_item_pairs(spark, tables_dir):
+    """Menu items bought together."""
+    w = warehouse(spark, tables_dir)
+    return analysis.item_pairs(w.sales_lines, w.dim_menu_item)
+
+
+def rpt_location_contribution(spark, tables_dir):
+    """What each location earns per month after food cost and fees."""
+    w = warehouse(spark, tables_dir)
+    return analysis.location_contribution(w.sales, w.sales_lines, w.dim_payment_method)
+
+
 def _write_staged_orders(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     path = f"{new_folder(spark, 'staged_orders')}/staged_orders"
     rows = parse_orders(warehouse(spark, tables_dir).raw("raw_orders"))
