@@ -129,8 +129,8 @@ def near_duplicates(
                 yield part.assign(cells=[*index.visited(own)], own=index.cells(own))
 
     placed = materialize(distinct.mapInPandas(place, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in distinct.schema)}, cells array<long>, own long"))
-    queries = placed.select("_label", F.explode("cells").alias("cell"), "_node", "_n", "_vector")
-    members = placed.select("_label", F.col("own").alias("cell"), "_node", "_n", "_vector")
+    queries = placed.select("_label", F.explode("cells").alias("cell"), "_node", "_n", "_vector", "own", F.lit(None).cast("array<long>").alias("cells"))
+    members = placed.select("_label", F.col("own").alias("cell"), "_node", "_n", "_vector", "own", "cells")
     key = ["_label", "cell"]
     met = members.groupBy(*key).agg(F.count(F.lit(1)).alias("_m")).join(queries.groupBy(*key).agg(F.count(F.lit(1)).alias("_q")), key).filter("_q > 1")
     chunks = materialize(met.select(*key, F.ceil(F.col("_m") / _CHUNK).alias("_ms"), F.ceil(F.col("_q") / _CHUNK).alias("_qs")))
@@ -138,8 +138,8 @@ def near_duplicates(
     def dealt(side: DataFrame, own: str, other: str, is_member: bool) -> DataFrame:
         """Each row in its own chunk, once for every chunk of the other side."""
         mine, theirs = F.pmod(F.xxhash64("_node"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        spread = side.join(chunks, key).select(*key, mine.alias(own), theirs.alias(other), "_node", "_n", "_vector", F.lit(is_member).alias("member"))
-        return spread.select(*key, "_ms", "_qs", "_node", "_n", "_vector", "member")
+        spread = side.join(chunks, key).select(*key, mine.alias(own), theirs.alias(other), "_node", "_n", "_vector", "own", "cells", F.lit(is_member).alias("member"))
+        return spread.select(*key, "_ms", "_qs", "_node", "_n", "_vector", "own", "cells", "member")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         member = group["member"].to_numpy()
@@ -147,11 +147,16 @@ def near_duplicates(
         linked = unit[~member] @ unit[member].T >= threshold
         linked &= node[~member][:, None] != node[member]
         q, m = np.nonzero(linked)
+        # A member's own search counts those whose cell it visits, so it is given the others here.
+        sources, visited, given = group["own"].to_numpy()[~member], group["cells"].to_numpy()[member], np.zeros(member.sum(), np.int64)
+        for at in np.unique(m):
+            near = linked[:, at]
+            given[at] = n[~member][near][~np.isin(sources[near], visited[at])].sum()
         names, place = np.unique(node, return_inverse=True)
         root = local_components(len(names), place[~member][q], place[member][m])
         found = pd.DataFrame({"_node": node[~member], "links": linked @ n[member], "root": names[root[place[~member]]]})
-        joined = pd.DataFrame({"_node": node[member], "links": 0, "root": names[root[place[member]]]})
-        return pd.concat([found[found["links"] > 0], joined[joined["_node"] != joined["root"]]])
+        joined = pd.DataFrame({"_node": node[member], "links": given, "root": names[root[place[member]]]})
+        return pd.concat([found[found["links"] > 0], joined[(joined["links"] > 0) | (joined["_node"] != joined["root"])]])
 
     both = dealt(queries, "_qs", "_ms", False).unionByName(dealt(members, "_ms", "_qs", True))
     found = materialize(both.groupBy(*key, "_ms", "_qs").applyInPandas(compare, "_node long, links long, root long"))

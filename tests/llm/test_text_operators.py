@@ -214,6 +214,17 @@ def test_near_embeddings(spark):
     assert [got[i] for i in range(len(points))] == links.tolist() and all(got[i] == 0 for i in range(900, 904))
 
 
+def test_links_count_on_both_sides_when_one_search_misses_them(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_CELL_ROWS", 1)  # many small cells, so that searches miss some neighbours
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(400, 32))
+    points = np.concatenate([base, base + rng.normal(size=base.shape) * 0.19])
+    rows = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id int, embedding array<double>, label int")
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.near_duplicates(rows, recall=0.9).collect()}
+    assert all(links[i] == links[i + 400] if links[i][0] else links[i + 400][0] == 0 for i in range(400))
+    assert sum(n for n, _ in links.values()) > 500
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
