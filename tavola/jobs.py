@@ -21,9 +21,10 @@ from tavola.operators import quality as q
 from tavola.operators.merges import snapshot_by_check, snapshot_by_time
 from tavola.operators.stored_history import StoredHistory
 from tavola.plans import dimensions as dims
-from tavola.plans import analysis, history, staging
+from tavola.plans import analysis, forecasts, history, planning, staging
 from tavola.plans import quality as dq
 from tavola.plans.enriched import order_attributes, parse_orders
+from tavola.plans.erasure import CustomerTables
 from tavola.plans.incremental import StoredWarehouse
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults, checkpoint_dir
@@ -422,6 +423,55 @@ def rpt_location_contribution(spark, tables_dir):
     return analysis.location_contribution(w.sales, w.sales_lines, w.dim_payment_method)
 
 
+def plan_replenishment(spark, tables_dir):
+    """Write the purchase plan: what each location must order, and why."""
+    w = warehouse(spark, tables_dir)
+    used = planning.daily_ingredient_use(w.stg_orders, w.order_lines, w.int_menu_item_ingredients)
+    return _stored(spark, "purchase_plan", planning.replenishment(w.latest_inventory, used, w.int_ingredients, w.stg_suppliers))
+
+
+def forecast_daily_orders(spark, tables_dir, start: dt.date = dt.date(2025, 12, 4), days: int = 28):
+    """Expected orders per location and day."""
+    return forecasts.daily_orders(warehouse(spark, tables_dir).stg_orders, start, days)
+
+
+def predict_returning_customers(spark, tables_dir, start: dt.date = dt.date(2025, 10, 3), days: int = 90):
+    """How likely each customer is to order again."""
+    w = warehouse(spark, tables_dir)
+    return forecasts.returning_customers(w.stg_orders, w.int_customers, start, days)
+
+
+def rpt_servable_portions(spark, tables_dir):
+    """Portions of each menu item that every location can still serve."""
+    w = warehouse(spark, tables_dir)
+    return planning.servable_portions(w.latest_inventory, w.int_menu_item_ingredients, w.int_menu_items)
+
+
+def rpt_supplier_dependency(spark, tables_dir):
+    """Revenue at risk per supplier."""
+    w = warehouse(spark, tables_dir)
+    return planning.supplier_dependency(w.stg_suppliers, w.int_ingredients, w.int_menu_item_ingredients, w.fct_menu_item_performance)
+
+
+def rpt_menu_allergens(spark, tables_dir):
+    """Allergen card of the menu."""
+    w = warehouse(spark, tables_dir)
+    return planning.menu_allergens(w.int_menu_items, w.stg_menu_item_ingredients, w.int_ingredients, w.raw("raw_menu_item_ingredients"))
+
+
+def audit_order_amounts(spark, tables_dir):
+    """Sales whose amounts don't add up."""
+    w = warehouse(spark, tables_dir)
+    return planning.amount_discrepancies(w.stg_orders, w.order_lines)
+
+
+def erase_inactive_customers(spark, tables_dir, cutoff: dt.date = dt.date(2025, 1, 1)):
+    """Store the tables that name customers in a new folder and erase those inactive since before ``cutoff``."""
+    stored = CustomerTables(spark, new_folder(spark, "customers"))
+    stored.create(warehouse(spark, tables_dir))
+    return stored.erase_inactive(cutoff)
+
+
 def _write_staged_orders(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     path = f"{new_folder(spark, 'staged_orders')}/staged_orders"
     rows = parse_orders(warehouse(spark, tables_dir).raw("raw_orders"))
