@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 RANKS = 300
 UNKNOWN = "und"
 _BLOCK = 1 << 20  # letters counted at once
+_BORDER = 1  # stands for whatever is between words; no letter has this code
 
 
 @functools.cache
@@ -32,14 +33,14 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     letters = _is_letter()[codes]
     if not letters.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    codes = np.where(letters, codes, 0)
+    codes = np.where(letters, codes, _BORDER)
     codes = codes[np.concatenate([[True], letters[1:] | letters[:-1]])].astype(np.int64)  # one border between words
     found, counts = [], []
     for start in range(0, len(codes), _BLOCK):
         part = codes[start : start + _BLOCK + 2]
         one, two = part[:_BLOCK], (part[:-1] << 21 | part[1:])[:_BLOCK]
         three = (part[:-2] << 42 | part[1:-1] << 21 | part[2:])[:_BLOCK]
-        grams, n = np.unique(np.concatenate([one[one > 0], two, three]), return_counts=True)
+        grams, n = np.unique(np.concatenate([one[one != _BORDER], two, three]), return_counts=True)
         found.append(grams)
         counts.append(n)
     return (found[0], counts[0]) if len(found) == 1 else _added(found, counts)

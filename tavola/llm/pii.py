@@ -101,11 +101,11 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Sums up to each element; block by block, so that long arrays stay cheap."""
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Sums or maxima up to each element; block by block, so that long arrays stay cheap."""
 
     def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0), lambda a, b: a + b)
+        return F.aggregate(part, F.lit(0), join)
 
     count = F.size(numbers)
     blocks = F.transform(F.sequence(F.lit(0), F.floor((count - 1) / _SUMMED).cast("int")), lambda b: total(F.slice(numbers, b * _SUMMED + 1, _SUMMED)))
@@ -113,7 +113,7 @@ def _running_sums(numbers: Column) -> Column:
     def within(before: Column) -> Column:
         def up_to(at: Column) -> Column:
             block = F.floor(at / _SUMMED).cast("int")
-            return F.element_at(before, block + 1) + total(F.slice(numbers, block * _SUMMED + 1, at - block * _SUMMED + 1))
+            return join(F.element_at(before, block + 1), total(F.slice(numbers, block * _SUMMED + 1, at - block * _SUMMED + 1)))
 
         return F.transform(F.sequence(F.lit(0), count - 1), up_to)
 
@@ -163,37 +163,59 @@ def _spans(text: Column, kind: Kind) -> Column:
             )
             return F.transform(F.filter(every, lambda s: s["ok"]), lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
-        return F.when(F.size(found) > 0, _once(_once(steps, _running_sums), spans))
+        return F.when(F.size(found) > 0, _once(_once(steps, lambda n: _running(n, lambda a, b: a + b)), spans))
 
     return F.when(text.rlike(f"[{kind.needs}]"), _once(_split(text, kind), place))
 
 
+def _every_span(body: Column) -> Column:
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    return F.concat(*[F.coalesce(_spans(body, kind), none) for kind in KINDS])
+
+
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``spans``: kind, start and end (exclusive) in code points, by kind as in ``KINDS``, then by start.
 
     A NULL or empty text has none. Spans of one kind don't overlap; those of
-    different kinds may.
+    different kinds may. An empty table gives an empty one.
     """
-    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    body = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("spans", F.concat(*[F.coalesce(_spans(body, kind), none) for kind in KINDS]))
+    return docs.withColumn("spans", _every_span(F.coalesce(F.col(text), F.lit(""))))
 
 
-def mask(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace confirmed personal data in ``text`` by its kind in brackets, one kind after the other; NULL stays."""
+def _replaced(body: Column, spans: Column) -> Column:
+    """``body`` with its ``spans``, sorted by start, replaced; one that begins before an earlier one ends goes with that."""
+    # Four bytes a character, so that a piece is cut out without reading what stands before it.
+    wide = F.encode(body, "UTF-32")
+
+    def cut(characters: Column, ends: Column) -> Column:
+        def piece(start: Column, length: Column) -> Column:
+            mark = F.unhex(F.lit("0000FEFF"))  # decoding drops one byte order mark; without this, that could be the text's own
+            return F.decode(F.concat(mark, F.substring(characters, start * 4 + 1, length * 4)), "UTF-32")
 
-    def masked(kind: Kind) -> Callable[[Column], Column]:
-        def replace(parts: Column) -> Column:
-            around = parts["around"]
+        def masked(at: Column) -> Column:
+            before, span = F.coalesce(F.get(ends, at - 1), F.lit(0)), F.get(spans, at)
+            return F.concat(piece(before, span["start"] - before), F.lit("["), span["kind"], F.lit("]"))
 
-            def piece(found: Column, at: Column) -> Column:
-                return F.concat(F.get(around, at), F.when(_counts(kind, parts, found, at), f"[{kind.name}]").otherwise(found))
+        first = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda at: F.get(spans, at)["start"] >= F.coalesce(F.get(ends, at - 1), F.lit(0)))
+        return F.concat(F.array_join(F.transform(first, masked), ""), piece(F.element_at(ends, -1), F.octet_length(characters)))
+
+    ends = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    return _once(wide, lambda characters: _once(ends, lambda e: cut(characters, e)))
+
+
+def mask(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Replace the spans that ``find`` reports in ``text`` by their kind in brackets; NULL stays.
+
+    Spans that overlap become one, named after the first to start, or the first
+    of ``KINDS`` where several start together.
+    """
 
-            return F.concat(F.array_join(F.transform(parts["found"], piece), ""), F.element_at(around, -1))
+    def replace(body: Column) -> Column:
+        def in_order(spans: Column) -> Column:
+            placed = F.transform(spans, lambda s, i: F.struct(s["start"].alias("start"), i.alias("place"), s["end"].alias("end"), s["kind"].alias("kind")))
+            return F.when(F.size(spans) > 0, _once(F.array_sort(placed), lambda s: _replaced(body, s))).otherwise(body)
 
-        return lambda t: F.when(t.rlike(f"[{kind.needs}]"), _once(_split(t, kind), replace)).otherwise(t)
+        return _once(_every_span(body), in_order)
 
-    body = F.col(text)
-    for kind in KINDS:
-        body = _once(body, masked(kind))
-    return docs.withColumn(text, body)
+    valid = F.make_valid_utf8(F.col(text))
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), _once(valid, replace)))
