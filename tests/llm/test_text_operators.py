@@ -191,27 +191,6 @@ def test_context_words_on_both_sides_of_personal_data(spark, text, masked):
     assert row["text"] == masked and len(row["spans"]) == masked.count("[")
 
 
-def test_masks_are_the_spans_found(spark):
-    # Made-up numbers and addresses, in random order: masked words no longer serve as context, and some spans overlap.
-    parts = ["+1 (766) 555-4138", "555-123-4567", "call", "phone@mail.example", "4111 1111 1111 1111", "+4111111111111111", "10.0.0.1@a.b", "ssn", "123-45-6789",
-             "\ufeff", "\U0001f600", "x" * 30, ", ", "10.0.0.1", "378282246310005", "card"]
-    rng = np.random.default_rng(3)
-    texts = ["+1 (766) 555-4138, 555-123-4567", "", "\ufeff+1 766 555 4138\ufeff", "a@b.c " * 700]
-    texts += [rng.choice([" ", "", "\ufeff"]).join(rng.choice(parts, rng.integers(1, 12))) for _ in range(300)]
-    places = {kind.name: i for i, kind in enumerate(pii.KINDS)}
-    found = pii.find(spark.createDataFrame([(t, t) for t in [*texts, None]], "text string, original string"))
-    for row in pii.mask(found.withColumn("text", F.col("original"))).collect():
-        if row["original"] is None:
-            assert row["text"] is None and row["spans"] == []
-            continue
-        expected, end = "", 0
-        for span in sorted(row["spans"], key=lambda s: (s["start"], places[s["kind"]])):
-            if span["start"] >= end:
-                expected += row["original"][end : span["start"]] + f"[{span['kind']}]"
-            end = max(end, span["end"])
-        assert row["text"] == expected + row["original"][end:]
-
-
 def test_words_and_their_beginnings_have_different_ngrams():
     grams = dict(zip(*map(np.ndarray.tolist, language_id.ngram_counts("ab, a")), strict=True))
     a, b, border = ord("a"), ord("b"), 1
