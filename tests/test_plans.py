@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from tavola import jobs
+from tavola.plans.warehouse import Warehouse
+from tavola.session import apply_defaults
 
 SAMPLE = [
     "int_orders", "fct_sales", "fct_sales_line_item", "fct_daily_summary", "fct_customer_activity",
@@ -14,12 +17,36 @@ SAMPLE = [
 ]
 
 
-@pytest.mark.parametrize("name", SAMPLE)
-def test_no_python_evaluation(spark, data_dir, name):
+def plan_of(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        getattr(jobs, name)(spark, data_dir).explain(mode="formatted")
-    plan = out.getvalue()
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("name", SAMPLE)
+def test_no_python_evaluation(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert "Scan" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan, f"{name} evaluates Python: {node}"
+
+
+def test_lines_are_not_dealt_out_by_item(spark, data_dir):
+    """All lines of a best-selling item would be in one task, also where tables are too large to be sent by default."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(Warehouse(spark, data_dir).item_lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = re.findall(r"\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[item_id#", plan)
+    assert joins[-1] == "BroadcastHashJoin", joins
+
+
+def test_tasks_read_less_than_by_general_defaults_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    apply_defaults(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("16m", "16777216b")
