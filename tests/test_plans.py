@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tavola import jobs
+from tavola.plans import facts
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults
 
@@ -50,3 +51,18 @@ def test_tasks_read_less_than_by_general_defaults_unless_the_session_says_otherw
     apply_defaults(session)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("16m", "16777216b")
+
+
+def test_some_columns_of_the_customer_activity_equal_the_whole_fact(spark, data_dir):
+    w = Warehouse(spark, data_dir)
+    whole = w.fct_customer_activity.persist()
+    for columns in (facts.FCT_CUSTOMER_COLUMNS[:5], ["customer_id", "rfm_segment"], ["customer_id", "favorite_item_id", "total_items"]):
+        some = w.customer_activity(*columns)
+        assert some.columns == columns
+        assert sorted(some.collect(), key=str) == sorted(whole.select(columns).collect(), key=str)
+    whole.unpersist()
+
+
+def test_spending_is_known_without_reading_lines(spark, data_dir):
+    plan = plan_of(Warehouse(spark, data_dir).customer_activity("customer_id", "total_spend", "total_orders"))
+    assert "raw_orders" in plan and "raw_order_items" not in plan
