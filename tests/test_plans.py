@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tavola import jobs
-from tavola.plans import facts
+from tavola.plans import facts, warehouse
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults
 
@@ -66,3 +66,12 @@ def test_some_columns_of_the_customer_activity_equal_the_whole_fact(spark, data_
 def test_spending_is_known_without_reading_lines(spark, data_dir):
     plan = plan_of(Warehouse(spark, data_dir).customer_activity("customer_id", "total_spend", "total_orders"))
     assert "raw_orders" in plan and "raw_order_items" not in plan
+
+
+def test_stored_warehouse_cleans_orders_and_lines_once(spark, data_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(warehouse, "materialize", lambda df: kept.append(df) or df.limit(0))
+    w = Warehouse(spark, data_dir, stored=True)
+    assert all(df.columns for df in (w.sales, w.fct_daily_summary, w.sales_lines))
+    assert [df.columns[0] for df in kept].count("order_item_id") == 2  # cleaned lines and sold lines
+    assert any("_source_file" in df.columns and "order_status" in df.columns for df in kept)
