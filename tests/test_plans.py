@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tavola import jobs
-from tavola.plans import facts, warehouse
+from tavola.plans import facts, quality, warehouse
 from tavola.plans.warehouse import Warehouse
 from tavola.session import apply_defaults
 
@@ -75,3 +75,8 @@ def test_stored_warehouse_cleans_orders_and_lines_once(spark, data_dir, monkeypa
     assert all(df.columns for df in (w.sales, w.fct_daily_summary, w.sales_lines))
     assert [df.columns[0] for df in kept].count("order_item_id") == 2  # cleaned lines and sold lines
     assert any("_source_file" in df.columns and "order_status" in df.columns for df in kept)
+
+
+def test_reference_checks_of_a_stored_warehouse_do_not_clean_lines_again(spark, data_dir):
+    plan = plan_of(quality.referential_checks(Warehouse(spark, data_dir, stored=True)))
+    assert "raw_locations" in plan and "raw_order_items" not in plan
