@@ -11,8 +11,9 @@
 * ``conform_and_append`` lines up an export whose headers differ in case,
   spacing and column set with a table's fixed columns.
 
-The reads are plain Spark CSV scans: files are split across tasks and the
-malformed-line test is the reader's own corrupt-record column.
+The reads are plain Spark CSV scans and the malformed-line test is the reader's
+own corrupt-record column. Files are split across tasks, except those in which a
+quoted value may hold a line break: each of these is read whole by one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +45,32 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
         raise
 
 
+def unsplittable_files(spark: SparkSession, paths: str | list[str]) -> set[str]:
+    """The CSV files in which a line may not be a record of its own.
+
+    That is so where a quote stays open at the end of a line or stands amid a
+    value. Blank lines and carriage returns count too, since Spark treats them
+    differently when it reads line by line.
+    """
+    quotes = F.regexp_replace(F.replace("value", F.lit('""'), F.lit("")), '(?<=^|,)"[^"]*+"(?=,|$)', "")
+    open_quote = F.contains("value", F.lit('"')) & F.contains(quotes, F.lit('"'))  # most lines have no quotes at all
+    doubtful = open_quote | F.contains("value", F.lit("\r")) | F.rlike("value", F.lit(r"^[\x00-\x20]+$"))
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    found = lines.filter(doubtful).select(F.col("_metadata.file_path").alias("file")).distinct()
+    return {_one_slash(unquote(r["file"])) for r in found.collect()}  # a listing, not table data
+
+
+def _one_slash(path: str) -> str:
+    """``path`` with one slash after its scheme: a listing writes ``file:///``, a row's metadata ``file:/``."""
+    return re.sub(r"^(\w+):/+", r"\1:/", path)
+
+
+def csv_reader(spark: SparkSession, split: bool) -> DataFrameReader:
+    """A reader of headed CSV files, whose lines may be dealt out to several tasks with ``split``."""
+    reader = spark.read.option("header", True).option("escape", '"')
+    return reader.option("lineSep", "\n") if split else reader.option("multiLine", True)
+
+
 def read_exports(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
     """Headed CSV files read as text with a fixed column list and a malformed-line column."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())])
@@ -192,9 +219,7 @@ def conform_and_append(
     are appended there.
     """
     raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
+        csv_reader(spark, split=not unsplittable_files(spark, path))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
