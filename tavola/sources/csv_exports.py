@@ -199,10 +199,8 @@ def ingest_folder_tree(
 def ingest_inferred(spark: SparkSession, folder: str, null_value: str = "NULL") -> DataFrame:
     """One table's exports with column types inferred by the reader and one null token."""
     return (
-        spark.read.option("header", True)
+        csv_reader(spark, split=not unsplittable_files(spark, folder))
         .option("inferSchema", True)
-        .option("multiLine", True)
-        .option("escape", '"')
         .option("nullValue", null_value)
         .csv(folder)
     )

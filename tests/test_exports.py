@@ -33,6 +33,14 @@ def tasks(rows):
 LINES = "a,b\n" + "".join(f'{i},"say ""{i}"", please"\n' for i in range(500))
 
 
+def test_inferred_types_from_many_tasks(small_reads, tmp_folder):
+    write(tmp_folder, "plain.csv", LINES)
+    rows = csv_exports.ingest_inferred(small_reads, tmp_folder)
+    assert tasks(rows) > 5 and rows.count() == 500 and rows.dtypes == [("a", "int"), ("b", "string")]
+    write(tmp_folder, "more.csv", 'a,b\n1,"two\nlines"\n')
+    assert csv_exports.ingest_inferred(small_reads, tmp_folder).count() == 501
+
+
 def test_conformed_export_is_read_by_many_tasks(small_reads, tmp_folder):
     path = write(tmp_folder, "plain.csv", LINES.replace("a,b", " B ,A", 1))
     rows = csv_exports.conform_and_append(small_reads, path, ["a", "b", "c"], STAMP)
