@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tavola.operators.current import latest_per_key
+from tavola.operators.current import latest_of_scan, latest_per_key
 from tavola.operators.ranking import (
     add_ntiles,
     count_below_lookup,
@@ -13,6 +13,7 @@ from tavola.operators.ranking import (
     rank_desc_lookup,
     with_global_position,
 )
+from tavola.session import fit_shuffles
 
 
 def sql_ntile(n, tiles):
@@ -95,3 +96,25 @@ def test_ntiles_sort_nulls_last(spark):
     got = {r["customer_id"]: r["t"] for r in add_ntiles(df, "customer_id", {"t": "v"}, 5).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
     assert got == {r[0]: t for r, t in zip(ordered, sql_ntile(len(rows), 5))}
+
+
+def test_rows_from_files_are_sorted_only_after_they_are_dealt_out(spark, tmp_folder, capsys):
+    rows = [("a", 1, "f1", "old"), ("a", 2, "f1", "new"), (None, 3, "f1", "no key"), ("b", 1, "f2", "only")]
+    spark.createDataFrame(rows, "k string, _loaded_at int, _source_file string, v string").write.parquet(f"{tmp_folder}/t")
+    latest = latest_of_scan(spark.read.parquet(f"{tmp_folder}/t"), ["k"])
+    assert {r["k"]: r["v"] for r in latest.collect()} == {"a": "new", "b": "only"}
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
+
+
+def test_shuffles_of_large_tables_start_with_more_partitions(spark, tmp_folder):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    text = F.sha2(F.col("id").cast("string"), 256)
+    spark.range(400_000).select(text.alias("order_id")).write.parquet(f"{tmp_folder}/raw_orders.parquet")
+    before = spark.conf.get(key, None)
+    try:
+        fit_shuffles(spark, tmp_folder)
+        assert int(spark.conf.get(key)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
