@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tavola.operators.changes import StoredTable
 from tavola.operators.current import latest_of_scan, latest_per_key
 from tavola.operators.ranking import (
     add_ntiles,
@@ -118,3 +119,17 @@ def test_shuffles_of_large_tables_start_with_more_partitions(spark, tmp_folder):
         assert int(spark.conf.get(key)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_a_large_partition_of_a_stored_table_is_written_by_several_tasks(spark, tmp_folder):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit("2025-01").alias("month"))
+        table = StoredTable(spark, f"{tmp_folder}/t", ("k",), "month")
+        table.create(rows)
+        assert len(table.read().filter("k is not null").select(F.input_file_name()).distinct().collect()) > 1
+        assert table.read().count() == 100_000
+    finally:
+        spark.conf.set(key, before)
