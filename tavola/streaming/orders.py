@@ -128,16 +128,9 @@ def tagged_stream(spark: SparkSession, orders_dir: str, lines_dir: str, files_pe
     """Orders and lines on one stream, so every batch sees both kinds in arrival order."""
     orders = file_stream(spark, orders_dir, "raw_orders", files_per_batch)
     lines = file_stream(spark, lines_dir, "raw_order_items", files_per_batch)
-    o = _typed_orders(orders).select(F.lit("order").alias("kind"), F.to_json(F.struct("*")).alias("row"))
-    li = _typed_lines(lines).select(F.lit("line").alias("kind"), F.to_json(F.struct("*")).alias("row"))
-    return o.unionByName(li)
-
-
-_ORDER_JSON = (
-    "order_id string, location_id string, order_date date, order_status string, subtotal decimal(10,2), "
-    "discount_amount decimal(10,2), total_amount decimal(10,2), _loaded_at timestamp_ntz, _source_file string"
-)
-_LINE_JSON = "order_item_id string, order_id string, quantity int, _loaded_at timestamp_ntz, _source_file string"
+    o = _typed_orders(orders).select(F.struct("*").alias("order"))
+    li = _typed_lines(lines).select(F.struct("*").alias("line"))
+    return o.unionByName(li, allowMissingColumns=True)
 
 
 def daily_from_current(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -174,8 +167,8 @@ def start_daily_sales(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        orders = batch.filter(F.col("kind") == "order").select(F.from_json("row", _ORDER_JSON).alias("r")).select("r.*")
-        lines = batch.filter(F.col("kind") == "line").select(F.from_json("row", _LINE_JSON).alias("r")).select("r.*")
+        orders = batch.filter(F.col("order").isNotNull()).select("order.*")
+        lines = batch.filter(F.col("line").isNotNull()).select("line.*")
         orders.write.mode("overwrite").parquet(os.path.join(state, "order_versions", f"batch={batch_id}"))
         lines.write.mode("overwrite").parquet(os.path.join(state, "line_versions", f"batch={batch_id}"))
         order_log = spark_.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
