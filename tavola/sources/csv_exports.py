@@ -21,16 +21,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.parsing import null_token_to_null
+from tavola.sources.raw import LINEAGE_COLUMNS
 
 CORRUPT = "_malformed_line"
+_NULL_FIELDS = "_null_fields"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -90,33 +92,51 @@ def read_exports(spark: SparkSession, paths: list[str], columns: list[str]) -> D
 
 @dataclass
 class IngestResult:
-    """What one ingest run produced for one table."""
+    """What one ingest run read for one table: all lines with their lineage and number of NULL fields, malformed ones too."""
 
     table: str
-    rows: DataFrame
-    quarantine: DataFrame
+    parsed: DataFrame
     files: list[str]
-    parsed: DataFrame | None = None
+    landed: dict[str, int] | None = None  # the line counts, once ``land`` has taken them
+
+    @property
+    def columns(self) -> list[str]:
+        return [c for c in self.parsed.columns if c not in (CORRUPT, _NULL_FIELDS, *LINEAGE_COLUMNS)]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The well-formed lines as raw rows."""
+        good = self.parsed.filter(F.col(CORRUPT).isNull())
+        return good.select(*[null_token_to_null(c).alias(c) for c in self.columns], *LINEAGE_COLUMNS)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The malformed lines with the fields that were read from them."""
+        return self.parsed.filter(F.col(CORRUPT).isNotNull()).select(
+            F.lit(self.table).alias("table_name"), F.col("_source_file").alias("source_file"), F.col(CORRUPT).alias("line"),
+            F.to_json(F.struct(*self.columns)).alias("parsed_fields"), F.col("_loaded_at").alias("quarantined_at"),
+        )
 
-    def summary(self) -> DataFrame:
-        """Lines loaded, NULL business fields among them and lines quarantined, from one pass."""
-        business = [c for c in self.rows.columns if c not in ("_loaded_at", "_source_file")]
-        source = self.parsed if self.parsed is not None else self.rows.withColumn(CORRUPT, F.lit(None).cast("string"))
+    def line_counts(self) -> list[Column]:
+        """Aggregates over ``parsed``: lines loaded, NULL business fields among them and lines quarantined."""
         good = F.col(CORRUPT).isNull()
-        nulls = sum((null_token_to_null(c).isNull().cast("long") for c in business), F.lit(0))
-        return source.agg(
+        return [
             F.count(F.when(good, 1)).alias("rows_loaded"),
-            F.coalesce(F.sum(F.when(good, nulls)), F.lit(0)).alias("null_fields"),
+            F.coalesce(F.sum(F.when(good, F.col(_NULL_FIELDS))), F.lit(0)).cast("bigint").alias("null_fields"),
             F.count(F.when(~good, 1)).alias("quarantined"),
-        ).select(
-            F.lit(self.table).alias("table_name"),
-            F.col("rows_loaded").cast("bigint"),
-            F.col("null_fields").cast("bigint"),
-            F.col("quarantined").cast("bigint"),
-        )
+        ]
+
+    def summary(self) -> DataFrame:
+        """One row with the line counts; after ``land`` no file is read again for it."""
+        if self.landed is None:
+            counts = self.parsed.agg(*self.line_counts())
+        else:
+            schema = "rows_loaded bigint, null_fields bigint, quarantined bigint"
+            counts = self.parsed.sparkSession.createDataFrame([self.landed], schema)
+        return counts.select(F.lit(self.table).alias("table_name"), "rows_loaded", "null_fields", "quarantined")
 
 
-def relative_source(root: str) -> F.Column:
+def relative_source(root: str) -> Column:
     """The file path below the exports folder ``root``, used as ``_source_file``."""
     marker = "/" + os.path.basename(os.path.normpath(root)) + "/"
     return F.element_at(F.split(F.col("_file"), re.escape(marker), 2), -1)
@@ -132,37 +152,31 @@ def ingest_exports(
 ) -> IngestResult:
     """Read the not-yet-loaded export files of one table into raw rows and quarantined lines."""
     files = [f for f in list_files(spark, folder) if f not in already_loaded]
-    empty_rows = spark.createDataFrame(
-        [], T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                         + [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_source_file", T.StringType())])
-    )
-    empty_bad = spark.createDataFrame(
-        [], "table_name string, source_file string, line string, parsed_fields string, quarantined_at timestamp_ntz"
-    )
-    if not files:
-        return IngestResult(table, empty_rows, empty_bad, files)
-    raw = read_exports(spark, files, columns)
-    src = relative_source(folder)
+    if files:
+        parsed = read_exports(spark, files, columns)
+    else:
+        parsed = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, CORRUPT, "_file"]))
     stamp = F.lit(loaded_at).cast("timestamp_ntz")
-    good = raw.filter(F.col(CORRUPT).isNull()).select(
-        *[null_token_to_null(c).alias(c) for c in columns],
-        stamp.alias("_loaded_at"),
-        src.alias("_source_file"),
-    )
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        F.lit(table).alias("table_name"), src.alias("source_file"), F.col(CORRUPT).alias("line"),
-        F.to_json(F.struct(*columns)).alias("parsed_fields"), stamp.alias("quarantined_at"),
-    )
-    return IngestResult(table, good, bad, files, raw)
+    nulls = sum((null_token_to_null(c).isNull().cast("long") for c in columns), F.lit(0))
+    lineage = stamp.alias("_loaded_at"), relative_source(folder).alias("_source_file")
+    return IngestResult(table, parsed.select(*columns, CORRUPT, nulls.alias(_NULL_FIELDS), *lineage), files)
 
 
 def land(result: IngestResult, target_root: str) -> None:
-    """Append loaded rows, quarantined lines and the manifest of loaded files under ``target_root``."""
+    """Append loaded rows, quarantined lines and the manifest of loaded files under ``target_root``.
+
+    The lines are counted while the rows are written, so the files are read a
+    second time only if some lines are malformed.
+    """
     if not result.files:
         return
-    spark = result.rows.sparkSession
-    result.rows.write.mode("append").parquet(os.path.join(target_root, result.table))
-    result.quarantine.write.mode("append").parquet(os.path.join(target_root, "_quarantine"))
+    spark = result.parsed.sparkSession
+    seen = Observation()
+    counted = replace(result, parsed=result.parsed.observe(seen, *result.line_counts()))
+    counted.rows.write.mode("append").parquet(os.path.join(target_root, result.table))
+    result.landed = seen.get
+    malformed = result.quarantine if result.landed["quarantined"] else result.quarantine.limit(0)
+    malformed.write.mode("append").parquet(os.path.join(target_root, "_quarantine"))
     manifest = spark.createDataFrame([(result.table, f) for f in result.files], "table_name string, file string")
     manifest.write.mode("append").parquet(os.path.join(target_root, "_manifest"))
 
@@ -185,11 +199,8 @@ def ingest_folder_tree(
     for table, columns in tables.items():
         done = loaded_files(spark, target_root, table)
         result = ingest_exports(spark, os.path.join(exports_root, table), table, columns, loaded_at, done)
-        summary = result.summary()
-        if result.files:
-            summary = spark.createDataFrame(summary.collect(), summary.schema)
         land(result, target_root)
-        summaries.append(summary)
+        summaries.append(result.summary())
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

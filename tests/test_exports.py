@@ -52,3 +52,25 @@ def test_files_that_need_reading_whole(spark, tmp_folder, text):
     write(tmp_folder, "é 100%.csv", text)
     write(tmp_folder, "plain.csv", 'a,b\n"",""""\n\n"""q""",\n')
     assert [os.path.basename(f) for f in csv_exports.unsplittable_files(spark, tmp_folder)] == ["é 100%.csv"]
+
+
+def test_landing_counts_lines_while_it_writes_them(spark, tmp_folder):
+    exports, target = os.path.join(tmp_folder, "exports"), os.path.join(tmp_folder, "landed")
+    os.makedirs(os.path.join(exports, "t"))
+    write(os.path.join(exports, "t"), "one.csv", 'a,b\n1,NULL\n1,NULL\n null ,""\n"two\nlines",x\n')
+    result = csv_exports.ingest_exports(spark, os.path.join(exports, "t"), "t", ["a", "b"], STAMP)
+    before = result.summary().collect()
+    csv_exports.land(result, target)
+    assert result.summary().collect() == before == [("t", 4, 3, 0)]
+    assert "csv" not in result.summary()._jdf.queryExecution().toString().lower()
+    assert spark.read.parquet(f"{target}/_quarantine").count() == 0
+
+    write(os.path.join(exports, "t"), "two.csv", "a,b\n1,2,3\n4,5\n6\n")
+    again = [csv_exports.ingest_folder_tree(spark, exports, target, {"t": ["a", "b"], "none": ["c"]}, STAMP).collect() for _ in range(2)]
+    assert again == [[("t", 1, 0, 2), ("none", 0, 0, 0)], [("t", 0, 0, 0), ("none", 0, 0, 0)]]
+    rows = spark.read.parquet(f"{target}/t")
+    assert sorted(rows.select("a", "b", "_source_file").collect(), key=str) == sorted(
+        [("1", None, "one.csv"), ("1", None, "one.csv"), (" null ", None, "one.csv"), ("two\nlines", "x", "one.csv"), ("4", "5", "two.csv")], key=str
+    )
+    bad = spark.read.parquet(f"{target}/_quarantine").select("table_name", "source_file", "line", "parsed_fields", "quarantined_at").collect()
+    assert sorted(bad) == [("t", "two.csv", "1,2,3", '{"a":"1","b":"2"}', STAMP), ("t", "two.csv", "6", '{"a":"6"}', STAMP)]
