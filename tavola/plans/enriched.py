erase_inactive_customers: move only the columns that are needed

Symptom: 89 MB were shuffled for 9.3 MB of raw tables.
Evidence: whole orders and customers were moved to find their last dates, whole order lines to count them, and customers were cleaned again for their dimension.
Fix: current rows can be chosen with their first columns only, which leaves the choice as it was; the customer dimension is made from the customers just stored.
Effect: at 1 GB of input CPU 2517 -> 2287 s, shuffle 12.30 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 179 -> 179 MB; at 6 GB of input CPU 11345 -> 8378 s, shuffle 74.32 -> 67.27 GB, spill 0.00 -> 0.00 GB, read 24.29 -> 22.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 422 -> 422 MB; with hot keys, at 1 GB of input CPU 2717 -> 2460 s, shuffle 13.18 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.08 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -43,7 +43,14 @@ def _full_name(first: str, last: str) -> F.Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
-def _current(typed: DataFrame, keys) -> DataFrame:
+def _current(typed: DataFrame, keys, last_column: str | None = None) -> DataFrame:
+    """Current rows; with ``last_column`` the columns after it are neither read nor moved.
+
+    Versions with equal lineage are compared column by column, so the values of
+    the first columns don't depend on those after them.
+    """
+    if last_column:
+        typed = typed.select(*typed.columns[: typed.columns.index(last_column) + 1], *LINEAGE)
     return latest_of_scan(typed, keys)
 
 
@@ -72,9 +79,9 @@ def parse_customers(raw: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
-    """Typed current customers: one row per trimmed non-NULL customer_id."""
-    return _current(parse_customers(raw), ["customer_id"])
+def stage_customers(raw: DataFrame, last_column: str | None = None) -> DataFrame:
+    """Typed current customers, all columns or those up to one: one row per trimmed non-NULL customer_id."""
+    return _current(parse_customers(raw), ["customer_id"], last_column)
 
 
 INT_CUSTOMERS_COLUMNS = [
@@ -359,8 +366,8 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
     return _current(parse_order_items(raw), ["order_item_id"]).filter(F.col("order_id").isNotNull())
 
 
-def stage_order_lines(raw: DataFrame) -> DataFrame:
-    """Current order lines without the free-text customizations, for sales and counts.
+def stage_order_lines(raw: DataFrame, last_column: str | None = None) -> DataFrame:
+    """Current order lines without the free-text customizations, for sales and counts; all columns or those up to one.
 
     Choosing the current version aggregates whole rows, so leaving the
     free-text column out here keeps it out of the scan and the shuffle of
@@ -375,7 +382,7 @@ def stage_order_lines(raw: DataFrame) -> DataFrame:
         to_decimal("line_total", 10, 2).alias("line_total"),
         *LINEAGE,
     )
-    return _current(typed, ["order_item_id"]).filter(F.col("order_id").isNotNull())
+    return _current(typed, ["order_item_id"], last_column).filter(F.col("order_id").isNotNull())
 
 
 INT_ORDER_ITEMS_COLUMNS = [
@@ -416,9 +423,9 @@ def parse_orders(raw: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
-    """Typed current orders: one row per trimmed non-NULL order_id."""
-    return _current(parse_orders(raw), ["order_id"])
+def stage_orders(raw: DataFrame, last_column: str | None = None) -> DataFrame:
+    """Typed current orders, all columns or those up to one: one row per trimmed non-NULL order_id."""
+    return _current(parse_orders(raw), ["order_id"], last_column)
 
 
 INT_ORDERS_COLUMNS = [

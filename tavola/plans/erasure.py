@@ -12,8 +12,9 @@ from tavola.functions.calc import null_spread_key
 from tavola.functions.parsing import clean_text
 from tavola.operators.changes import StoredTable
 from tavola.operators.materialize import materialize
-from tavola.plans.dimensions import UNKNOWN
-from tavola.plans.enriched import stage_customers, stage_orders
+from tavola.plans.dimensions import UNKNOWN, dim_customer
+from tavola.plans.enriched import enrich_orders, stage_customers, stage_order_lines, stage_orders
+from tavola.plans.facts import FCT_SALES_COLUMNS, sales
 from tavola.plans.history import customers_by_time
 from tavola.plans.warehouse import Warehouse
 
@@ -54,13 +55,19 @@ class CustomerTables:
 
     def create(self, w: Warehouse) -> None:
         """Store all tables for the first time."""
+        # Sales only count the lines of an order, so no more of the lines than their order is moved.
+        lines = stage_order_lines(w.raw("raw_order_items"), last_column="order_id")
+        orders = enrich_orders(w.stg_orders, lines)
         rows = {
-            "int_customers": w.int_customers, "dim_customer": w.dim_customer, "fct_sales": w.fct_sales,
-            "snapshot_customers_by_time": customers_by_time(w.raw("raw_customers")),
-            "raw_orders": w.raw("raw_orders"), "raw_customers": w.raw("raw_customers"),
+            "int_customers": lambda: w.int_customers,
+            "dim_customer": lambda: dim_customer(self.read("int_customers"), w.as_of),  # stored by then
+            "fct_sales": lambda: sales(orders, w.dim_customer, w.dim_location, w.dim_employee).select(*FCT_SALES_COLUMNS),
+            "snapshot_customers_by_time": lambda: customers_by_time(w.raw("raw_customers")),
+            "raw_orders": lambda: w.raw("raw_orders"),
+            "raw_customers": lambda: w.raw("raw_customers"),
         }
         for name, part in TABLES.items():
-            self.tables[name].create(rows[name].withColumn(PART, F.expr(part)))
+            self.tables[name].create(rows[name]().withColumn(PART, F.expr(part)))
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read().drop(PART)
@@ -73,7 +80,9 @@ class CustomerTables:
         the raw tables, which tell who is inactive, change last.
         """
         read = {name: table.read() for name, table in self.tables.items()}
-        erased = inactive_customers(stage_customers(read["raw_customers"]), stage_orders(read["raw_orders"]), cutoff)
+        customers = stage_customers(read["raw_customers"], last_column="signup_date")
+        orders = stage_orders(read["raw_orders"], last_column="order_date")
+        erased = inactive_customers(customers, orders, cutoff)
         erased = erased.select(F.col("customer_id").alias("_erased")).persist(StorageLevel.MEMORY_AND_DISK)
         steps = {name: self._without(name, rows, erased) for name, rows in read.items()}
         # Once the orders have changed, the list can't be worked out again, so what is left of the customers is kept before.

@@ -5,8 +5,9 @@ import glob
 from collections import Counter
 
 from tavola import jobs
+from tavola.plans.enriched import stage_customers, stage_order_lines, stage_orders
 from tavola.plans.erasure import CustomerTables
-from tests.rawdata import order, write_raw
+from tests.rawdata import line, order, write_raw
 
 
 def bag(rows):
@@ -52,3 +53,22 @@ def test_inactive_customers_leave_every_table_and_sales_stay(spark, tmp_folder):
     assert all(r["rows_removed"] == r["rows_changed"] == 0 for r in stored.erase_inactive(dt.date(2025, 1, 1)).collect())
     for path in glob.glob(f"{tmp_folder}/stored/**/*.parquet", recursive=True):
         assert not spark.read.parquet(path).filter("contains(to_json(struct(*)), 'silent')").head(1)
+
+
+def test_first_columns_of_current_rows_do_not_need_the_others(spark, tmp_folder):
+    """Versions with the same lineage: the greater values win, whether or not the last columns are read."""
+    people = [{"customer_id": "c", "first_name": a, "signup_date": b, "loyalty_tier": t} for a, b, t in (
+        ("Ann", "2024-01-01", "Silver"), ("Ann", None, "Gold"), ("Ann", "2023-01-01", "Gold"), (None, "2025-01-01", "Gold"))]
+    raw = write_raw(spark, f"{tmp_folder}/raw", {
+        "raw_customers": [*people, {"customer_id": None, "signup_date": "2024-01-01"}],
+        "raw_orders": [
+            order("1", "a", date="2025-01-01", total="9.00"), order("1", "a", date="2025-01-02", total="1.00"), order("1", None, date="2025-01-03"),
+            order(" 1 ", "a", date=None), order(None), order("2", "a", _source_file="a.csv"), order("2", "b", _source_file="b.csv", date=None),
+        ],
+        "raw_order_items": [line("1", "o", quantity="1"), line("1", "o", quantity="2"), line("1", "p", quantity=None), line("1", None), line("2", None)],
+    })
+    w = jobs.warehouse(spark, raw)
+    for stage, name, last in ((stage_customers, "raw_customers", "signup_date"), (stage_orders, "raw_orders", "order_date"), (stage_order_lines, "raw_order_items", "order_id")):
+        some = stage(w.raw(name), last_column=last)
+        assert some.columns[-3:] == [last, "_loaded_at", "_source_file"]
+        assert bag(some) == bag(stage(w.raw(name)).select(*some.columns)) and some.count(), name
