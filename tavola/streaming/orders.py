@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,6 +155,30 @@ _ORDER_FIELDS = [
 _LINE_FIELDS = ["order_item_id", "order_id", "quantity", "_loaded_at", "_source_file"]
 
 
+def touched_days(orders: DataFrame, lines: DataFrame, order_log: DataFrame, line_log: DataFrame) -> DataFrame:
+    """Dates whose sales may change with new versions of orders and lines; the logs hold these versions already."""
+    # A re-sent line may have moved here from another order, whose day changes as well.
+    all_versions = line_log.join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
+    touched_ids = orders.select("order_id").unionByName(all_versions.select("order_id")).distinct()
+    # Every date any version of a touched order carries: the new date and the one it replaces.
+    return order_log.join(touched_ids, "order_id", "left_semi").select("order_date").dropna().distinct()
+
+
+def current_orders_of(days: DataFrame, order_log: DataFrame) -> DataFrame:
+    """Current versions of the orders that lie on ``days`` (a bounded calendar)."""
+    candidates = order_log.join(F.broadcast(days), "order_date", "left_semi").select("order_id").distinct()
+    current = latest_per_key(order_log.join(candidates, "order_id", "left_semi"), ["order_id"])
+    return current.join(F.broadcast(days), "order_date", "left_semi")
+
+
+def daily_sales_of(days: DataFrame, orders: DataFrame, line_log: DataFrame) -> DataFrame:
+    """Daily sales of the current ``orders`` on ``days``; a day without completed orders gets one row marked ``_empty``."""
+    # Current versions only for lines that ever pointed at one of the orders.
+    line_ids = line_log.join(orders.select("order_id"), "order_id", "left_semi").select("order_item_id").distinct()
+    lines = latest_per_key(line_log.join(line_ids, "order_item_id", "left_semi"), ["order_item_id"])
+    return days.join(daily_from_current(orders, lines), "order_date", "left").withColumn("_empty", F.col("total_orders").isNull())
+
+
 def start_daily_sales(
     spark: SparkSession,
     orders_dir: str,
@@ -167,38 +192,27 @@ def start_daily_sales(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
+        batch.persist(StorageLevel.MEMORY_AND_DISK)  # else each of the two writes reads and types all new files
         orders = batch.filter(F.col("order").isNotNull()).select("order.*")
         lines = batch.filter(F.col("line").isNotNull()).select("line.*")
-        orders.write.mode("overwrite").parquet(os.path.join(state, "order_versions", f"batch={batch_id}"))
-        lines.write.mode("overwrite").parquet(os.path.join(state, "line_versions", f"batch={batch_id}"))
-        order_log = spark_.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS)
-        line_log = spark_.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS)
-        # A re-sent line may have moved here from another order, whose day changes as well.
-        all_versions = line_log.join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
-        touched_ids = orders.select("order_id").unionByName(all_versions.select("order_id")).distinct()
-        # Every date any version of a touched order carries: the new date and the one it replaces.
-        touched_dates = (
-            order_log.join(touched_ids, "order_id", "left_semi").select("order_date").filter(F.col("order_date").isNotNull()).distinct()
-        )
-        # Current versions only for orders that ever carried a touched date (dates are a bounded calendar).
-        candidates = order_log.join(F.broadcast(touched_dates), "order_date", "left_semi").select("order_id").distinct()
-        current = latest_per_key(order_log.join(candidates, "order_id", "left_semi"), ["order_id"])
-        in_scope = current.join(F.broadcast(touched_dates), "order_date", "left_semi")
-        # Current versions only for lines that ever pointed at one of those orders.
-        line_ids = line_log.join(in_scope.select("order_id"), "order_id", "left_semi").select("order_item_id").distinct()
-        current_lines = latest_per_key(line_log.join(line_ids, "order_item_id", "left_semi"), ["order_item_id"])
-        daily = daily_from_current(in_scope, current_lines.filter(F.col("order_id").isNotNull()))
-        # Dates that lost their last completed order become empty partitions.
-        keep = touched_dates.join(daily.select("order_date").distinct(), "order_date", "left_anti")
-        empty = keep.select(
-            "order_date", F.lit(None).cast("string").alias("location_id"),
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              (("total_orders", "bigint"), ("total_items", "bigint"), ("gross_sales", "decimal(18,2)"),
-               ("net_sales", "decimal(18,2)"), ("total_revenue", "decimal(18,2)"))],
-            F.lit(True).alias("_empty"),
-        )
-        out = daily.withColumn("_empty", F.lit(False)).unionByName(empty)
-        overwrite_partitions(out, os.path.join(state, "daily"), ["order_date"])
+        try:
+            orders.write.mode("overwrite").parquet(os.path.join(state, "order_versions", f"batch={batch_id}"))
+            lines.write.mode("overwrite").parquet(os.path.join(state, "line_versions", f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+        order_log = spark_.read.parquet(os.path.join(state, "order_versions")).select(*_ORDER_FIELDS, "batch")
+        line_log = spark_.read.parquet(os.path.join(state, "line_versions")).select(*_LINE_FIELDS, "batch")
+        # The batch is read back from the logs, where it is typed already.
+        orders, lines = (log.filter(F.col("batch") == batch_id) for log in (order_log, line_log))
+        order_log, line_log = order_log.drop("batch"), line_log.drop("batch")
+        # Both are read more than once below.
+        days = touched_days(orders, lines, order_log, line_log).persist(StorageLevel.MEMORY_AND_DISK)
+        in_scope = current_orders_of(days, order_log).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_partitions(daily_sales_of(days, in_scope, line_log), os.path.join(state, "daily"), ["order_date"])
+        finally:
+            in_scope.unpersist()
+            days.unpersist()
 
     writer = tagged_stream(spark, orders_dir, lines_dir, files_per_batch).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)

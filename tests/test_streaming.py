@@ -58,3 +58,38 @@ def test_daily_sales_stream_matches_batch_summary(spark, data_dir, tmp_folder):
     got = streams.daily_sales(spark, state)
     want = w.fct_daily_summary.select(*streams.DAILY_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_batch_rebuilds_touched_days_from_one_read_of_each_log(spark, tmp_folder):
+    """Made-up orders and lines: re-sent, moved, undated, without ids and repeated."""
+    def typed(name, rows):
+        folder = write_raw(spark, os.path.join(tmp_folder, f"{name}{len(rows)}"), {name: rows})
+        raw = Warehouse(spark, folder).raw(name)
+        return streams._typed_orders(raw) if name == "raw_orders" else streams._typed_lines(raw)
+
+    later = {"_loaded_at": LOADED + dt.timedelta(days=40)}
+    new_orders = [order("moved", date="2025-01-08", **later), order(None, date="2025-01-20"), order("undated", date=None, **later)]
+    new_lines = [line("L1", "other", quantity="5", **later), line(None, "far"), line("L9", None)]
+    old_orders = [
+        order("moved", date="2025-01-06"), order("left", date="2025-01-07"), order("other", date="2025-01-08", location=None),
+        order("other", date="2025-01-08", location=None), order("far", date="2025-01-09"), order("undated", date="2025-01-10"),
+    ]
+    old_lines = [line("L1", "left", quantity="5"), line("L2", "left", quantity="2"), line("L2", "left", quantity="2"), line("L3", "far")]
+    orders, lines = typed("raw_orders", new_orders), typed("raw_order_items", new_lines)
+    order_log, line_log = typed("raw_orders", old_orders + new_orders), typed("raw_order_items", old_lines + new_lines)
+
+    days = streams.touched_days(orders, lines, order_log, line_log).persist()
+    in_scope = streams.current_orders_of(days, order_log).persist()
+    daily = streams.daily_sales_of(days, in_scope, line_log)
+    got = {(str(r["order_date"]), r["location_id"]): (r["total_orders"], r["total_items"], r["_empty"]) for r in daily.collect()}
+    assert got == {
+        ("2025-01-06", None): (None, None, True), ("2025-01-07", "L1"): (1, 2, False), ("2025-01-08", "L1"): (1, 0, False),
+        ("2025-01-08", None): (1, 5, False), ("2025-01-10", None): (None, None, True),
+    }
+    # Files are read for the ids of lines and for their versions; orders and days come from what was kept.
+    leaves = daily._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    # The query was planned after both were persisted, so cached parts show as one leaf each.
+    assert sum(name.startswith("LogicalRelation") for name in read) == 2, read
+    in_scope.unpersist()
+    days.unpersist()
